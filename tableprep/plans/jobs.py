@@ -3,17 +3,17 @@
 Every job checks its input before touching any output, reads the CSV with
 the rules of :mod:`tableprep.sources.csv`, and writes the records it rejects
 (more cells than the header) to a side folder as Parquet with their file and
-line.  Parsed records are persisted for the length of a job, because a job
-reads them several times (type inference, rows, rejects); lost blocks are
-recomputed from the files.
+line.  Each job parses its input once (see
+:func:`tableprep.sources.csv.open_csv`).
 """
 
 from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +24,7 @@ from tableprep.operators.filters import filter_equals
 from tableprep.operators.offset import skip_rows_in_file_order
 from tableprep.sinks.files import write_csv, write_parquet
 from tableprep.sinks.rewrite import rewrite_csv_in_place
-from tableprep.sources.csv import CsvRead, infer_schema, records_from_lines
-from tableprep.sources.lines import read_lines
+from tableprep.sources.csv import CsvRead, open_csv, read_csv, records_from_lines
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +38,11 @@ def _side(path: str, rejects: str | None) -> str:
     return rejects or path.rstrip("/") + ".rejects"
 
 
-def _open(spark: SparkSession, src: str, schema=None, quoted: bool = True) -> CsvRead:
+@contextmanager
+def _open(spark: SparkSession, src: str, schema=None, quoted: bool = True) -> Iterator[CsvRead]:
     _require(spark, src)
-    records = records_from_lines(read_lines(spark, src), quoted).persist(StorageLevel.MEMORY_AND_DISK)
-    return CsvRead(records, schema if schema is not None else infer_schema(records))
+    with open_csv(spark, src, schema, quoted) as read:
+        yield read
 
 
 def _require_column(read: CsvRead, column: str) -> None:
@@ -67,8 +67,7 @@ def csv_to_parquet(
     ``fill`` zero-fills missing cells first.  Column names are kept exactly as
     the header has them.
     """
-    read = _open(spark, src, schema, quoted)
-    try:
+    with _open(spark, src, schema, quoted) as read:
         rows = read.rows(with_source=keep_order)
         if fill:
             rows = fill_missing(rows)
@@ -77,8 +76,6 @@ def csv_to_parquet(
             rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
         write_parquet(rows, dst)
         read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
-    finally:
-        read.records.unpersist()
     return read
 
 
@@ -113,13 +110,10 @@ def filter_csv(
     rejects: str | None = None,
 ) -> CsvRead:
     """Export the records whose ``column`` equals ``value`` exactly to a CSV folder; gaps stay."""
-    read = _open(spark, src)
-    try:
+    with _open(spark, src) as read:
         _require_column(read, column)
         write_csv(filter_equals(read.rows(), column, value), dst)
         read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
-    finally:
-        read.records.unpersist()
     print(dst)
     return read
 
@@ -138,15 +132,10 @@ def clean_and_filter(
     read back.
     """
     _require(spark, src)
-    probe = _open(spark, src)
-    try:
+    with _open(spark, src) as probe:
         _require_column(probe, column)
-    finally:
-        probe.records.unpersist()
     cleaned = clean_csv(spark, src, rejects)
     filter_csv(spark, src, dst, column, value, rejects=_side(dst, None))
-    from tableprep.sources.csv import read_csv
-
     return read_csv(spark, dst, cleaned.schema).rows()
 
 
@@ -163,16 +152,12 @@ def export_by_value(
     holds whole records with a header.  Returns, per value, the number of
     records written, counted from the files read back.
     """
-    read = _open(spark, src)
-    try:
+    with _open(spark, src) as read:
         _require_column(read, column)
         folder = f"{column}_value"
         rows = read.rows().withColumn(folder, F.col(column))
         write_csv(rows, dst, partition_by=[folder])
         read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
-    finally:
-        read.records.unpersist()
-    from tableprep.sources.csv import read_csv
 
     written = read_csv(spark, dst, read.schema).rows()
     return written.groupBy(column).agg(F.count(F.lit(1)).alias("records"))

@@ -13,8 +13,18 @@ _HERE = Path(__file__).resolve().parent
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """The statement in ``NAME.sql``.
+
+    ``{part}`` stands for the common table expressions in ``_part.sql`` (or
+    the statement ``part.sql``), so the CSV reading rules are written once.
+    """
+    text = (_HERE / f"{name}.sql").read_text()
+    for part in sorted(p.stem for p in _HERE.glob("*.sql")):
+        marker = "{" + part.lstrip("_") + "}"
+        if marker in text:
+            text = text.replace(marker, load(part).strip())
+    return text
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

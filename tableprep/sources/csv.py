@@ -31,8 +31,12 @@ together afterwards, so single-line records never move again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -339,3 +343,30 @@ def read_csv(
     from tableprep.sources.lines import read_lines
 
     return parse_csv_lines(read_lines(spark, path, glob), schema, quoted, tokens)
+
+
+@contextmanager
+def open_csv(
+    spark,
+    path: str,
+    schema: T.StructType | None = None,
+    quoted: bool = True,
+    glob: str = "*.csv",
+    tokens=MISSING_TOKENS,
+) -> Iterator[CsvRead]:
+    """Read the CSV files below ``path`` once for a job that uses them several times.
+
+    The numbered lines are persisted, so the files are scanned once (line
+    numbering reads the scan twice), and so are the records, which inference,
+    typed rows and rejects all read.  Both are released on exit; blocks lost
+    with an executor are recomputed from the files.
+    """
+    from tableprep.sources.lines import read_lines
+
+    lines = read_lines(spark, path, glob).persist(StorageLevel.MEMORY_AND_DISK)
+    records = records_from_lines(lines, quoted).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield CsvRead(records, schema if schema is not None else infer_schema(records, tokens), tuple(tokens))
+    finally:
+        records.unpersist()
+        lines.unpersist()

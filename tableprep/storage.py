@@ -21,7 +21,8 @@ def _path(spark: SparkSession, path: str):
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path``, as Spark reports it in ``_metadata.file_path``."""
     fs, hpath = _path(spark, path)
-    return fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    uri = fs.makeQualified(hpath).toString().rstrip("/")
+    return uri.replace("file:///", "file:/", 1) if uri.startswith("file:///") else uri
 
 
 def exists(spark: SparkSession, path: str) -> bool:
