@@ -38,6 +38,8 @@ def _nth_smallest(keys: DataFrame, n: int):
     lower = upper = None
     remaining = n
     while True:
+        if remaining == 0:
+            return lower
         cand = keys
         if lower is not None:
             cand = cand.filter(F.col("k") > F.lit(lower))
