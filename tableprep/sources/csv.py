@@ -19,14 +19,18 @@ and reported with their file and first line.
 How records are found at scale
 ------------------------------
 Whether a line starts a record depends on the quote parity of everything
-before it in its file.  A window over whole files would put a large file in
-one task, so the parity is computed as a two-level prefix: lines are grouped
-into fixed blocks of ``block_lines`` lines per file; a window inside each
-block computes the local parity and the last record start for *both* possible
-entry states; a small per-block table (one row per block) then resolves each
-block's real entry state and the record start carried in from earlier
-blocks, and is joined back.  Only lines of multi-line records are grouped
-together afterwards, so single-line records never move again.
+before it in its file, but only lines holding an odd number of quotes change
+that parity, and they are rare.  Lines are grouped into fixed blocks of
+``block_lines`` lines per file.  A plain aggregate gives each block its count
+of odd lines and its last odd line; a window over the (small) block table
+then tells whether each block is entered inside quotes and, if so, on which
+line the open record began.  Blocks entered outside quotes with no odd line
+hold only one-line records, which go straight through without a window or a
+grouping.  The other blocks are ordered by a window per block, so no task
+ever holds more than one block; a record inside one block is assembled by a
+second window on the same partitioning (no further shuffle), and only the
+rare records that cross a block boundary are grouped.  No step puts a whole
+file in one task.
 """
 
 from __future__ import annotations
@@ -74,7 +78,7 @@ DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?
 # A comma separates cells only when an even number of quotes follows it.
 _QUOTED_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
-DEFAULT_BLOCK_LINES = 1 << 20
+DEFAULT_BLOCK_LINES = 1 << 16
 
 
 def records_from_lines(
@@ -87,8 +91,13 @@ def records_from_lines(
     """
     lines = lines.select("file_name", "line_no", "line")
     records = _quoted_records(lines, block_lines) if quoted else _plain_records(lines)
+    record = F.col("record")
     separator = _QUOTED_SEPARATOR if quoted else ","
-    cells = F.transform(F.split(F.col("record"), separator, -1), _unquote)
+    # Most records hold no quote at all: split them at every comma and skip
+    # the per-cell unquoting.
+    cells = F.when(
+        record.contains('"'), F.transform(F.split(record, separator, -1), _unquote)
+    ).otherwise(F.split(record, ",", -1))
     return records.select("file_name", "line_no", "is_header", cells.alias("cells"))
 
 
@@ -119,60 +128,60 @@ def _quoted_records(lines: DataFrame, block_lines: int) -> DataFrame:
         (quotes % 2).cast("int").alias("q"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("blk"),
     )
-    in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("ip", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2)
-    # Last record start so far in the block, if the block is entered outside
-    # quotes (rs0) or inside them (rs1).
-    lines = lines.withColumn(
-        "rs0", F.max(F.when((F.col("ip") == 0) & nonempty, F.col("line_no"))).over(upto)
-    ).withColumn(
-        "rs1", F.max(F.when((F.col("ip") == 1) & nonempty, F.col("line_no"))).over(upto)
-    )
-
+    # One row per block, from a plain aggregate: how many lines hold an odd
+    # number of quotes, and the last of them.
     blocks = lines.groupBy("file_name", "blk").agg(
-        (F.sum("q") % 2).alias("bq"),
-        F.max("rs0").alias("last0"),
-        F.max("rs1").alias("last1"),
+        F.sum("q").alias("odd_lines"),
+        F.max(F.when(F.col("q") == 1, F.col("line_no"))).alias("last_odd"),
         F.min(F.when(nonempty, F.col("line_no"))).alias("first_text"),
     )
     by_file = Window.partitionBy("file_name").orderBy("blk")
     earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("entry", F.coalesce(F.sum("bq").over(earlier), F.lit(0)) % 2)
     blocks = blocks.select(
         "file_name",
         "blk",
-        "entry",
-        F.max(F.when(F.col("entry") == 0, F.col("last0")).otherwise(F.col("last1")))
-        .over(earlier)
-        .alias("carry"),
+        "odd_lines",
+        # Entered inside quotes when an odd number of odd lines came before.
+        (F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)) % 2).alias("entry"),
+        # The record open at the block's start began on the last odd line before it.
+        F.max("last_odd").over(earlier).alias("carry"),
         F.min("first_text").over(Window.partitionBy("file_name")).alias("header_line"),
     )
-
     joined = lines.join(blocks, ["file_name", "blk"])
-    s_in = (F.col("entry") + F.col("ip")) % 2
-    s_out = (s_in + F.col("q")) % 2
-    starts_here = (s_in == 0) & nonempty
-    block_start = F.when(F.col("entry") == 0, F.col("rs0")).otherwise(F.col("rs1"))
-    joined = joined.filter(~((s_in == 0) & ~nonempty)).select(
-        "file_name",
-        "line_no",
-        "line",
-        "header_line",
-        (starts_here & (s_out == 0)).alias("single"),
-        F.when(starts_here, F.col("line_no"))
-        .otherwise(F.coalesce(block_start, F.col("carry")))
-        .alias("record_start"),
-    )
-    singles = joined.filter("single").select(
+
+    # A block entered outside quotes with no odd line holds only one-line records.
+    plain = (F.col("entry") == 0) & (F.col("odd_lines") == 0)
+    singles = joined.filter(plain & nonempty).select(
         "file_name",
         "line_no",
         (F.col("line_no") == F.col("header_line")).alias("is_header"),
         F.col("line").alias("record"),
     )
-    spans = (
-        joined.filter(~F.col("single"))
+
+    # Blocks that a record crosses (entered or left inside quotes) are rare.
+    crossing = (F.col("entry") == 1) | ((F.col("entry") + F.col("odd_lines")) % 2 == 1)
+    closed = _with_record_start(joined.filter(~plain & ~crossing))
+    whole = Window.partitionBy("file_name", "blk", "record_start").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    within = (
+        closed.select(
+            "file_name",
+            "line_no",
+            "record_start",
+            "header_line",
+            F.array_join(F.collect_list("line").over(whole), "\n").alias("record"),
+        )
+        .filter(F.col("line_no") == F.col("record_start"))
+        .select(
+            "file_name",
+            "line_no",
+            (F.col("line_no") == F.col("header_line")).alias("is_header"),
+            "record",
+        )
+    )
+    across = (
+        _with_record_start(joined.filter(crossing))
         .groupBy("file_name", "record_start")
         .agg(
             F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
@@ -185,7 +194,35 @@ def _quoted_records(lines: DataFrame, block_lines: int) -> DataFrame:
             F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"),
         )
     )
-    return singles.unionByName(spans)
+    return singles.unionByName(within).unionByName(across)
+
+
+def _with_record_start(lines: DataFrame) -> DataFrame:
+    """Mark each line with the first line of its record, dropping skipped empty lines.
+
+    A line inside quotes continues the record opened on the last odd line
+    before it (in its block, else the block's carry); an empty line outside
+    quotes is skipped.
+    """
+    before = Window.partitionBy("file_name", "blk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    marked = lines.select(
+        "file_name",
+        "blk",
+        "line_no",
+        "line",
+        "header_line",
+        "carry",
+        ((F.col("entry") + F.coalesce(F.sum("q").over(before), F.lit(0))) % 2).alias("inside"),
+        F.max(F.when(F.col("q") == 1, F.col("line_no"))).over(before).alias("prev_odd"),
+    )
+    return marked.filter((F.col("inside") == 1) | (F.col("line") != "")).withColumn(
+        "record_start",
+        F.when(F.col("inside") == 0, F.col("line_no")).otherwise(
+            F.coalesce(F.col("prev_odd"), F.col("carry"))
+        ),
+    )
 
 
 def missing_to_null(cell: Column, tokens=MISSING_TOKENS) -> Column:
