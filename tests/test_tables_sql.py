@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from tableprep.plans import tables
+from tableprep.plans import quality, tables
 from tableprep.plans.sql import load
 
 CASES = [
@@ -35,6 +35,9 @@ CASES = [
     (tables.range_total, "range_total"),
     (tables.range_squares, "range_squares"),
     (tables.range_evens, "range_evens"),
+    (quality.department_variants, "department_variants"),
+    (quality.landing_arrivals, "landing_arrivals"),
+    (quality.staff_id_conflicts, "staff_id_conflicts"),
 ]
 
 
