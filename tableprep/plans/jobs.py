@@ -108,9 +108,10 @@ def filter_csv(
     column: str = "Department",
     value: str = "Engineering",
     rejects: str | None = None,
+    schema: T.StructType | None = None,
 ) -> CsvRead:
     """Export the records whose ``column`` equals ``value`` exactly to a CSV folder; gaps stay."""
-    with _open(spark, src) as read:
+    with _open(spark, src, schema) as read:
         _require_column(read, column)
         write_csv(filter_equals(read.rows(), column, value), dst)
         read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
@@ -131,12 +132,11 @@ def clean_and_filter(
     The column is checked before the input is touched.  Returns the export
     read back.
     """
-    _require(spark, src)
-    with _open(spark, src) as probe:
-        _require_column(probe, column)
-    cleaned = clean_csv(spark, src, rejects)
-    filter_csv(spark, src, dst, column, value, rejects=_side(dst, None))
-    return read_csv(spark, dst, cleaned.schema).rows()
+    with _open(spark, src) as read:
+        _require_column(read, column)
+        rewrite_csv_in_place(spark, src, fill_missing, rejects_path=_side(src, rejects), source=read)
+    filter_csv(spark, src, dst, column, value, rejects=_side(dst, None), schema=read.schema)
+    return read_csv(spark, dst, read.schema).rows()
 
 
 def export_by_value(

@@ -203,5 +203,4 @@ def range_squares(spark: SparkSession, tables: str) -> DataFrame:
 
 def range_evens(spark: SparkSession, tables: str) -> DataFrame:
     """The even integers from 0 to n-1."""
-    ids = int_range(spark, _range_size(spark, tables))
-    return ids.filter(is_even(F.col("id"))).select(F.col("id").alias("x"))
+    return int_range(spark, _range_size(spark, tables), step=2).select(F.col("id").alias("x"))

@@ -10,6 +10,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def int_range(spark: SparkSession, n: int, num_partitions: int | None = None) -> DataFrame:
-    """The integers 0 to n-1 as one ``id bigint`` column, generated in parallel."""
-    return spark.range(0, max(int(n), 0), 1, num_partitions)
+def int_range(spark: SparkSession, n: int, num_partitions: int | None = None, step: int = 1) -> DataFrame:
+    """The integers 0 to n-1 (every ``step``-th from 0) as one ``id bigint`` column, generated in parallel."""
+    return spark.range(0, max(int(n), 0), step, num_partitions)
