@@ -19,6 +19,7 @@ SMALL = -(2**63)
 
 @pytest.fixture()
 def staff(spark):
+    # Invented employee rows with repeats, nulls, NaN and near-variants of a department.
     rows = [
         (1, "Ann", "Lee", "Engineering", 10.0),
         (1, "Ann", "Lee", "Engineering", 10.0),

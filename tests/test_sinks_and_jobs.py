@@ -25,6 +25,7 @@ LANDING = {
 
 @pytest.fixture()
 def staff(spark):
+    # Invented employee rows: quotes, commas, a line feed, padding, a token as text, null and NaN.
     rows = [
         (1, "Ann", "Lee", "Engineering", 10.0),
         (1, "Ann", "Lee", "Engineering", 10.0),
