@@ -150,17 +150,32 @@ def export_by_value(
 
     Folders are ``dst/<column>_value=<value>`` (null has its own folder); each
     holds whole records with a header.  Returns, per value, the number of
-    records written, counted from the files read back.
+    records written, counted from the folders read back.
     """
+    folder = f"{column}_value"
     with _open(spark, src) as read:
         _require_column(read, column)
-        folder = f"{column}_value"
         rows = read.rows().withColumn(folder, F.col(column))
         write_csv(rows, dst, partition_by=[folder])
         read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
+    return count_by_folder(spark, dst, read.schema, folder).withColumnRenamed(folder, column)
 
-    written = read_csv(spark, dst, read.schema).rows()
-    return written.groupBy(column).agg(F.count(F.lit(1)).alias("records"))
+
+def count_by_folder(spark: SparkSession, path: str, schema: T.StructType, folder: str) -> DataFrame:
+    """Records per ``folder=value`` sub-folder of a CSV folder written by this library.
+
+    The files come from Spark's CSV writer, so Spark's own reader (one task per
+    file, quoted line feeds allowed) reads them back; the folder value is read
+    as text, exactly as written.
+    """
+    written = (
+        spark.read.schema(T.StructType(schema.fields + [T.StructField(folder, T.StringType())]))
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+    return written.groupBy(folder).agg(F.count(F.lit(1)).alias("records"))
 
 
 def count_data_lines(lines: DataFrame) -> DataFrame:
