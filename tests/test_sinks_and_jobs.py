@@ -156,3 +156,16 @@ def test_count_csv_rows(spark, workdir):
     for size in ("16", str(128 * 1024 * 1024)):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
         assert jobs.count_csv_rows(spark, root) == 3
+
+
+def test_command_line(spark, workdir, capsys):
+    from tableprep.__main__ import main
+
+    src = write_files(workdir + "/in", LANDING)
+    assert main(["filter-csv", src, workdir + "/eng"], spark) == 0
+    assert capsys.readouterr().out.strip().endswith("/eng")
+    assert read_csv(spark, workdir + "/eng").rows().count() == 2
+    assert main(["count-csv-rows", src], spark) == 0
+    assert "rows: 6" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["no-such-job"], spark)
