@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m tableprep JOB ARGS`` or ``python -m tableprep JOB ARGS``.
+"""Command line: ``python -m tableprep JOB ARGS`` (or this file given to ``spark-submit``).
 
 Jobs:
   csv-to-parquet SRC DST            convert a CSV folder to typed Parquet
