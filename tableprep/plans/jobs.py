@@ -59,15 +59,20 @@ def csv_to_parquet(
     quoted: bool = True,
     keep_order: bool = False,
     fill: bool = False,
+    types: tuple[T.DataType, ...] | None = None,
 ) -> CsvRead:
     """Convert the CSV files below ``src`` to one typed Parquet folder at ``dst``.
 
     ``keep_order`` stores rows in file-name then line order (a distributed
     range sort), so the Parquet read in storage order gives the CSV order.
     ``fill`` zero-fills missing cells first.  Column names are kept exactly as
-    the header has them.
+    the header has them; ``types`` declares the column types by position
+    instead of inferring them.
     """
     with _open(spark, src, schema, quoted) as read:
+        if types is not None:
+            declared = T.StructType([T.StructField(f.name, t) for f, t in zip(read.schema.fields, types)])
+            read = CsvRead(read.records, declared, read.tokens)
         rows = read.rows(with_source=keep_order)
         if fill:
             rows = fill_missing(rows)
@@ -79,9 +84,16 @@ def csv_to_parquet(
     return read
 
 
+# Declared types of the measurement columns (index, height, weight), by position.
+MEASUREMENT_TYPES = (T.LongType(), T.DoubleType(), T.DoubleType())
+
+
 def body_csv_to_parquet(spark: SparkSession, src: str, dst: str) -> CsvRead:
-    """Convert unquoted measurement CSV files, stored in file then line order."""
-    return csv_to_parquet(spark, src, dst, quoted=False, keep_order=True)
+    """Convert unquoted measurement CSV files, stored in file then line order.
+
+    Column names are the header's as written; types are declared by position.
+    """
+    return csv_to_parquet(spark, src, dst, quoted=False, keep_order=True, types=MEASUREMENT_TYPES)
 
 
 def convert_and_skip(spark: SparkSession, src: str, dst: str, n: int = 10) -> DataFrame:

@@ -24,7 +24,7 @@ from tableprep.operators.aggregates import row_count, sum_values
 from tableprep.operators.fill import fill_missing
 from tableprep.operators.filters import filter_equals, filter_values, map_values
 from tableprep.operators.offset import skip_rows_by_key, skip_rows_in_file_order
-from tableprep.plans.jobs import count_data_lines, count_records
+from tableprep.plans.jobs import MEASUREMENT_TYPES, count_data_lines, count_records
 from tableprep.sources.csv import column_types, parse_csv_lines, records_from_lines
 from tableprep.sources.tables import int_range, read_parquet
 
@@ -42,6 +42,8 @@ STAFF_SCHEMA = T.StructType(
 # Column names given to the measurement columns, by position.
 BODY_COLUMNS = ("Index", "Height_Inches", "Weight_Pounds")
 
+BODY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in zip(BODY_COLUMNS, MEASUREMENT_TYPES)])
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{tables.rstrip('/')}/{name}.parquet")
@@ -118,8 +120,7 @@ def staff_csv_record_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def body_csv_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Measurement records of the landed files, one record per line, named by position."""
-    rows = parse_csv_lines(_table(spark, tables, "body_lines"), quoted=False).rows()
-    return rows.toDF(*BODY_COLUMNS)
+    return parse_csv_lines(_table(spark, tables, "body_lines"), BODY_SCHEMA, quoted=False).rows()
 
 
 def body_csv_row_count(spark: SparkSession, tables: str) -> DataFrame:
