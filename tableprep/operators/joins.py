@@ -1,0 +1,35 @@
+"""Joining a side table that is usually small.
+
+Spark cannot see that a per-file or per-block table is small until it has
+computed it, so it would plan a shuffle of the large side.  ``join_small``
+computes the side table once, at most ``max_rows + 1`` rows of it: when it
+proves to fit, it is broadcast (the large side is never shuffled, and every
+branch reuses the same rows); when it does not, the join falls back to an
+ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The largest side table that is broadcast: rows of a few longs and a path,
+# a few tens of megabytes at most.
+BROADCAST_ROWS = 200_000
+
+
+def small_table(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``side`` as a broadcastable local table if it holds at most ``max_rows`` rows, else ``side`` itself."""
+    rows = side.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return side
+    return F.broadcast(side.sparkSession.createDataFrame(rows, side.schema))
+
+
+def join_small(
+    big: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``side`` to ``big``, broadcasting it when it proves small."""
+    return big.join(small_table(side, max_rows), list(on), how)

@@ -45,6 +45,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableprep.operators.joins import small_table
+
 # The default missing-cell tokens of pandas' CSV reader (empty cell included).
 MISSING_TOKENS = (
     "",
@@ -110,7 +112,7 @@ def _unquote(cell: Column) -> Column:
 def _plain_records(lines: DataFrame) -> DataFrame:
     text = lines.filter(F.col("line") != "")
     heads = text.groupBy("file_name").agg(F.min("line_no").alias("header_line"))
-    return text.join(heads, "file_name").select(
+    return text.join(small_table(heads), "file_name").select(
         "file_name",
         "line_no",
         (F.col("line_no") == F.col("header_line")).alias("is_header"),
@@ -147,7 +149,7 @@ def _quoted_records(lines: DataFrame, block_lines: int) -> DataFrame:
         F.max("last_odd").over(earlier).alias("carry"),
         F.min("first_text").over(Window.partitionBy("file_name")).alias("header_line"),
     )
-    joined = lines.join(blocks, ["file_name", "blk"])
+    joined = lines.join(small_table(blocks), ["file_name", "blk"])
 
     # A block entered outside quotes with no odd line holds only one-line records.
     plain = (F.col("entry") == 0) & (F.col("odd_lines") == 0)
