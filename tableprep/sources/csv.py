@@ -285,11 +285,34 @@ def infer_schema(records: DataFrame, tokens=MISSING_TOKENS) -> T.StructType:
         range(1, len(rows) + 1)
     ):
         raise ValueError("the files disagree on their header; read them separately")
+    names = column_names([r.column_name for r in rows])
     return T.StructType(
-        [T.StructField(r.column_name, _TYPES[r.inferred_type], True) for r in rows]
+        [T.StructField(name, _TYPES[r.inferred_type], True) for name, r in zip(names, rows)]
     )
 
 
+def column_names(header: list[str]) -> list[str]:
+    """Usable column names for a header, following Spark's CSV reader.
+
+    A blank name becomes ``_c<i>`` and every copy of a repeated name gets its
+    position appended (``a0``, ``a1``), i being the zero-based position; other
+    names are kept exactly as written, spaces and quotes included.
+    """
+    seen: dict[str, int] = {}
+    for name in header:
+        if name.strip():
+            seen[name.lower()] = seen.get(name.lower(), 0) + 1
+    out = []
+    for i, name in enumerate(header):
+        if not name.strip():
+            out.append(f"_c{i}")
+        elif seen[name.lower()] > 1:
+            out.append(f"{name}{i}")
+        else:
+            out.append(name)
+    return out
+
+
 _TYPES = {
     "bigint": T.LongType(),
     "double": T.DoubleType(),

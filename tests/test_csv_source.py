@@ -179,3 +179,11 @@ def test_file_reader_numbers_lines_across_splits(spark, workdir):
     assert got[("landing/dt=2/small.csv", 2)] == "5,a,b"
     assert not any(name.endswith(".txt") for name, _ in got)
     assert read_csv(spark, root).rows().count() == 3001
+
+
+def test_blank_and_repeated_header_names(spark, workdir):
+    lines = lines_frame(spark, {"h.csv": "a,,A,b\n1,2,3,4\n"})
+    read = parse_csv_lines(lines)
+    assert read.schema.names == ["a0", "_c1", "A2", "b"]
+    read.rows().write.parquet(workdir + "/named")
+    assert spark.read.parquet(workdir + "/named").columns == ["a0", "_c1", "A2", "b"]
