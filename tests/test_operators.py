@@ -131,3 +131,15 @@ def test_skip_rows_in_file_order(spark, workdir):
         assert got == list(range(min(n, 21), 21))
     plan = skip_rows_in_file_order(spark, many, 10)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_join_small_broadcasts_only_when_proven_small(spark):
+    from tableprep.operators.joins import join_small
+
+    big = spark.range(0, 1000).select((F.col("id") % 10).alias("k"), "id")
+    side = spark.range(0, 10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    small = join_small(big, side, ["k"], max_rows=10)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    shuffled = join_small(big, side, ["k"], max_rows=9)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert small.count() == 1000

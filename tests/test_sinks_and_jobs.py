@@ -169,3 +169,14 @@ def test_command_line(spark, workdir, capsys):
     assert "rows: 6" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["no-such-job"], spark)
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, workdir):
+    from tableprep.streaming.landing import _write_batch
+
+    table = workdir + "/table"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    _write_batch(rows, 0, table)
+    _write_batch(rows, 1, table)
+    _write_batch(rows, 1, table)
+    assert landed_table(spark, table).count() == 4
