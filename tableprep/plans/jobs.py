@@ -167,7 +167,11 @@ def export_by_value(
     folder = f"{column}_value"
     with _open(spark, src) as read:
         _require_column(read, column)
-        rows = read.rows().withColumn(folder, F.col(column))
+        # Rebalancing by the value gives each folder few, well-sized files:
+        # adaptive execution merges small values and splits a value holding
+        # a large share of the rows, instead of every task writing a file
+        # into every folder.
+        rows = read.rows().withColumn(folder, F.col(column)).hint("rebalance", folder)
         write_csv(rows, dst, partition_by=[folder])
         read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
     return count_by_folder(spark, dst, read.schema, folder).withColumnRenamed(folder, column)
