@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from conftest import write_files
 from tableprep import storage
-from tableprep.operators.fill import fill_missing
 from tableprep.plans import jobs
 from tableprep.plans.tables import STAFF_SCHEMA
 from tableprep.sinks.files import write_csv, write_parquet
