@@ -32,7 +32,8 @@ def read_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame
     """Read every file below ``path`` (recursively) as numbered lines.
 
     Returns ``file_name`` (path relative to ``path``), ``line_no`` (from 1) and
-    ``line`` (text without its line feed).  Files whose names do not match
+    ``line`` (text without its line feed; LF, CRLF and CR all end a line, and
+    a byte-order mark opening a file is dropped).  Files whose names do not match
     ``glob`` are ignored, as are Spark's own ``_SUCCESS`` and hidden files.
     """
     root = storage.qualify(spark, path)
@@ -73,8 +74,7 @@ def number_lines(scan: DataFrame, root: str | None = None) -> DataFrame:
         ).otherwise(F.col("file_path"))
     else:
         name = F.col("file_path")
-    return numbered.select(
-        name.alias("file_name"),
-        (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
-        "line",
-    )
+    line_no = F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1
+    # A byte-order mark opening a file is an encoding marker, not text.
+    line = F.when(line_no == 1, F.regexp_replace("line", "^\uFEFF", "")).otherwise(F.col("line"))
+    return numbered.select(name.alias("file_name"), line_no.alias("line_no"), line.alias("line"))

@@ -187,3 +187,13 @@ def test_blank_and_repeated_header_names(spark, workdir):
     assert read.schema.names == ["a0", "_c1", "A2", "b"]
     read.rows().write.parquet(workdir + "/named")
     assert spark.read.parquet(workdir + "/named").columns == ["a0", "_c1", "A2", "b"]
+
+
+def test_byte_order_mark_and_crlf_files(spark, workdir):
+    # Invented export with a byte-order mark, CRLF line ends and a quoted line break.
+    text = "\ufeffid,name\r\n1,Ann\r\n2,\"B\r\nC\"\r\n"
+    with open(workdir + "/export.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    read = read_csv(spark, workdir)
+    assert read.schema.names == ["id", "name"]
+    assert sorted(map(tuple, read.rows().collect())) == [(1, "Ann"), (2, "B\nC")]
