@@ -20,17 +20,18 @@ How records are found at scale
 ------------------------------
 Whether a line starts a record depends on the quote parity of everything
 before it in its file, but only lines holding an odd number of quotes change
-that parity, and they are rare.  Lines are grouped into fixed blocks of
-``block_lines`` lines per file.  A plain aggregate gives each block its count
-of odd lines and its last odd line; a window over the (small) block table
-then tells whether each block is entered inside quotes and, if so, on which
-line the open record began.  Blocks entered outside quotes with no odd line
-hold only one-line records, which go straight through without a window or a
-grouping.  The other blocks are ordered by a window per block, so no task
-ever holds more than one block; a record inside one block is assembled by a
-second window on the same partitioning (no further shuffle), and only the
-rare records that cross a block boundary are grouped.  No step puts a whole
-file in one task.
+that parity, and they are rare.  Lines are grouped into blocks of
+``block_lines`` (256) lines per file.  A plain aggregate gives each block its
+count of odd lines and its last odd line; a two-level prefix over that small
+table (groups of ``group_blocks`` blocks per file, then blocks inside each
+group, so no window partition holds more than one group) tells whether each
+block is entered inside quotes and, if so, on which line the open record
+began.  Blocks entered outside quotes with no odd line hold only one-line
+records, which go straight through without a window or a grouping.  The
+other blocks are ordered by a window per block, so no task ever holds more
+than one block; a record inside one block is assembled by a second window on
+the same partitioning (no further shuffle), and only the rare records that
+cross a block boundary are grouped.  No step puts a whole file in one task.
 """
 
 from __future__ import annotations
@@ -79,11 +80,15 @@ DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?
 # A comma separates cells only when an even number of quotes follows it.
 _QUOTED_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
-DEFAULT_BLOCK_LINES = 1 << 16
+DEFAULT_BLOCK_LINES = 256
+DEFAULT_GROUP_BLOCKS = 1024
 
 
 def records_from_lines(
-    lines: DataFrame, quoted: bool = True, block_lines: int = DEFAULT_BLOCK_LINES
+    lines: DataFrame,
+    quoted: bool = True,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+    group_blocks: int = DEFAULT_GROUP_BLOCKS,
 ) -> DataFrame:
     """Assemble CSV records from numbered lines.
 
@@ -91,7 +96,7 @@ def records_from_lines(
     ``is_header`` and ``cells`` (array of cell texts with quoting removed).
     """
     lines = lines.select("file_name", "line_no", "line")
-    records = _quoted_records(lines, block_lines) if quoted else _plain_records(lines)
+    records = _quoted_records(lines, block_lines, group_blocks) if quoted else _plain_records(lines)
     record = F.col("record")
     separator = _QUOTED_SEPARATOR if quoted else ","
     # Most records hold no quote at all: split them at every comma and skip
@@ -119,7 +124,7 @@ def _plain_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_records(lines: DataFrame, block_lines: int) -> DataFrame:
+def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int = DEFAULT_GROUP_BLOCKS) -> DataFrame:
     nonempty = F.col("line") != ""
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     lines = lines.select(
@@ -136,18 +141,7 @@ def _quoted_records(lines: DataFrame, block_lines: int) -> DataFrame:
         F.max(F.when(F.col("q") == 1, F.col("line_no"))).alias("last_odd"),
         F.min(F.when(nonempty, F.col("line_no"))).alias("first_text"),
     )
-    by_file = Window.partitionBy("file_name").orderBy("blk")
-    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "file_name",
-        "blk",
-        "odd_lines",
-        # Entered inside quotes when an odd number of odd lines came before.
-        (F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)) % 2).alias("entry"),
-        # The record open at the block's start began on the last odd line before it.
-        F.max("last_odd").over(earlier).alias("carry"),
-        F.min("first_text").over(Window.partitionBy("file_name")).alias("header_line"),
-    )
+    blocks = _block_states(blocks, group_blocks)
     joined = lines.join(small_table(blocks), ["file_name", "blk"])
 
     # A block entered outside quotes with no odd line holds only one-line records.
@@ -198,6 +192,44 @@ def _quoted_records(lines: DataFrame, block_lines: int) -> DataFrame:
     return singles.unionByName(within).unionByName(across)
 
 
+def _block_states(blocks: DataFrame, group_blocks: int) -> DataFrame:
+    """Entry state, carried record start and header line of every block.
+
+    A block is entered inside quotes when an odd number of odd lines came
+    before it in its file, and the record then open began on the last odd
+    line before it.  Both are prefixes over the blocks of a file, computed in
+    two levels so that no window partition holds more than ``group_blocks``
+    rows: first over groups of blocks per file, then over the blocks inside
+    each group.
+    """
+    blocks = blocks.withColumn("grp", F.floor(F.col("blk") / F.lit(group_blocks)))
+    groups = blocks.groupBy("file_name", "grp").agg(
+        F.sum("odd_lines").alias("g_odd"),
+        F.max("last_odd").alias("g_last"),
+        F.min("first_text").alias("g_first"),
+    )
+    earlier_groups = Window.partitionBy("file_name").orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select(
+        "file_name",
+        "grp",
+        F.coalesce(F.sum("g_odd").over(earlier_groups), F.lit(0)).alias("g_before"),
+        F.max("g_last").over(earlier_groups).alias("g_carry"),
+        F.min("g_first").over(Window.partitionBy("file_name")).alias("header_line"),
+    )
+    blocks = blocks.join(groups, ["file_name", "grp"])
+    earlier = Window.partitionBy("file_name", "grp").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(
+        "file_name",
+        "blk",
+        "odd_lines",
+        # Entered inside quotes when an odd number of odd lines came before.
+        ((F.col("g_before") + F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0))) % 2).alias("entry"),
+        # The record open at the block's start began on the last odd line before it.
+        F.coalesce(F.max("last_odd").over(earlier), F.col("g_carry")).alias("carry"),
+        "header_line",
+    )
+
+
 def _with_record_start(lines: DataFrame) -> DataFrame:
     """Mark each line with the first line of its record, dropping skipped empty lines.
 
@@ -384,9 +416,10 @@ def parse_csv_lines(
     quoted: bool = True,
     tokens=MISSING_TOKENS,
     block_lines: int = DEFAULT_BLOCK_LINES,
+    group_blocks: int = DEFAULT_GROUP_BLOCKS,
 ) -> CsvRead:
     """Parse numbered lines; infer the schema (one extra pass) unless one is given."""
-    records = records_from_lines(lines, quoted, block_lines)
+    records = records_from_lines(lines, quoted, block_lines, group_blocks)
     if schema is None:
         schema = infer_schema(records, tokens)
     return CsvRead(records, schema, tuple(tokens))

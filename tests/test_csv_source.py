@@ -150,9 +150,9 @@ def test_matches_python_csv_module_on_random_files(spark):
     schema = T.StructType(
         [T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("note", T.StringType())]
     )
-    for block_lines in (2, 3, 1 << 20):
-        got = parse_csv_lines(lines_frame(spark, files), schema, block_lines=block_lines).rows().collect()
-        assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+    for block_lines, group_blocks in ((2, 2), (3, 1), (1, 3), (256, 1024), (1 << 20, 1024)):
+        read = parse_csv_lines(lines_frame(spark, files), schema, block_lines=block_lines, group_blocks=group_blocks)
+        assert sorted(map(tuple, read.rows().collect()), key=repr) == sorted(expected, key=repr)
 
 
 def test_unquoted_dialect_keeps_header_names_as_written(spark):
