@@ -20,6 +20,7 @@ CASES = [
     (tables.staff_csv_rows, "staff_csv_rows"),
     (tables.staff_csv_rows_declared, "staff_csv_rows"),
     (tables.staff_csv_rejects, "staff_csv_rejects"),
+    (tables.staff_csv_types, "staff_csv_types"),
     (tables.staff_csv_record_count, "staff_csv_record_count"),
     (tables.body_csv_rows, "body_csv_rows"),
     (tables.body_csv_row_count, "body_csv_row_count"),
