@@ -143,3 +143,22 @@ def test_join_small_broadcasts_only_when_proven_small(spark):
     shuffled = join_small(big, side, ["k"], max_rows=9)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect()))
     assert small.count() == 1000
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_BASES = st.one_of(st.none(), st.integers(-3, 3), st.integers(-(10**13), 10**13), st.sampled_from([BIG, SMALL]))
+_POWERS = st.one_of(st.none(), st.integers(-3, 140))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(_BASES, _POWERS), min_size=1, max_size=200))
+def test_int_power_matches_python_integers(spark, cases):
+    df = spark.createDataFrame(cases, "base bigint, power int")
+    got = df.select("base", "power", int_power(F.col("base"), F.col("power")).alias("p")).collect()
+    for base, power, value in got:
+        if base is None or power is None or power < 0 or abs(base**power) >= 10**38:
+            assert value is None, (base, power)
+        else:
+            assert int(value) == base**power, (base, power)
