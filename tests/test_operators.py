@@ -162,3 +162,17 @@ def test_int_power_matches_python_integers(spark, cases):
             assert value is None, (base, power)
         else:
             assert int(value) == base**power, (base, power)
+
+
+def test_fill_missing_other_types(spark):
+    import datetime
+    import decimal
+
+    df = spark.createDataFrame(
+        [(None, None, None, None, None), (True, decimal.Decimal("1.50"), datetime.date(2026, 1, 2), [1], 2.5)],
+        "flag boolean, amount decimal(10,2), day date, tags array<int>, f float",
+    )
+    rows = sorted(fill_missing(df).collect(), key=lambda r: r.flag)
+    assert rows[0].flag is False and rows[0].amount == decimal.Decimal("0.00") and rows[0].f == 0.0
+    assert rows[0].day is None and rows[0].tags is None
+    assert tuple(rows[1]) == (True, decimal.Decimal("1.50"), datetime.date(2026, 1, 2), [1], 2.5)
