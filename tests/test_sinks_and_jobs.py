@@ -179,3 +179,14 @@ def test_replayed_batch_replaces_its_own_rows(spark, workdir):
     _write_batch(rows, 1, table)
     _write_batch(rows, 1, table)
     assert landed_table(spark, table).count() == 4
+
+
+def test_clean_csv_rerun_after_stopped_run(spark, workdir):
+    src = write_files(workdir + "/in", LANDING)
+    # A run stopped while staging: a partial staged copy and no backup.
+    write_files(workdir, {"in.staging-stopped/part-0.csv": HEADER + "9,Half,Written,HR,1\n"})
+    jobs.clean_csv(spark, src)
+    rows = read_csv(spark, src).rows().collect()
+    assert len(rows) == 4 and all(None not in tuple(r) for r in rows)
+    assert os.path.exists(workdir + "/in.staging-stopped/part-0.csv")
+    assert jobs.clean_csv(spark, src).rows().count() == 4
