@@ -190,3 +190,14 @@ def test_clean_csv_rerun_after_stopped_run(spark, workdir):
     assert len(rows) == 4 and all(None not in tuple(r) for r in rows)
     assert os.path.exists(workdir + "/in.staging-stopped/part-0.csv")
     assert jobs.clean_csv(spark, src).rows().count() == 4
+
+
+def test_late_file_with_old_timestamp_is_ingested(spark, workdir):
+    landing, table, check = workdir + "/landing", workdir + "/table", workdir + "/checkpoint"
+    write_files(landing, {"staff/dt=2026-03-01/new.csv": HEADER + "1,Ann,Lee,HR,1\n"})
+    ingest_landing(spark, landing, table, check, STAFF_SCHEMA).awaitTermination()
+    late = landing + "/staff/dt=2026-01-01/late.csv"
+    write_files(landing, {"staff/dt=2026-01-01/late.csv": HEADER + "2,Bo,Ray,HR,2\n"})
+    os.utime(late, (1_577_836_800, 1_577_836_800))  # an arrival stamp years before the first file
+    ingest_landing(spark, landing, table, check, STAFF_SCHEMA).awaitTermination()
+    assert sorted(r.EmployeeID for r in landed_table(spark, table).collect()) == [1, 2]
