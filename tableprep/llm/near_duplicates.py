@@ -42,7 +42,7 @@ PICKS = 4
 #: Texts in a bucket that are all compared with each other.
 SMALL = 6
 #: Central texts of a large bucket that the texts not linked to the first are aligned with.
-CENTRAL = 8
+CENTRAL = 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -213,8 +213,11 @@ def classified(documents: DataFrame) -> DataFrame:
         known = lambda df: df.drop("class").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node")).drop("label")
         central_of = known(large if central_of is None else waiting)
         first = central_of.groupBy("bucket").agg(F.max_by("class", F.struct("company", -F.col("node"))).alias("first"))
-        waiting = stored(known(waiting).join(first, "bucket").filter("class != first").drop("first"), "waiting")
-        new = _pairs_with_central(waiting, central_of, CENTRAL).distinct().join(tested, ["a", "b"], "left_anti")
+        apart = stored(known(waiting).join(first, "bucket").filter("class != first"), "waiting")
+        waiting = apart.drop("first")
+        # Buckets around one class have much the same central texts, so a text meets those of one of them.
+        meeting = apart.groupBy("node", "class", "first").agg(F.min("bucket").alias("bucket"))
+        new = _pairs_with_central(meeting, central_of, CENTRAL).distinct().join(tested, ["a", "b"], "left_anti")
         new = stored(new, "pairs")
         found = stored(_linked(new, texts), "similar")
         if found.isEmpty():
