@@ -42,7 +42,7 @@ PICKS = 4
 #: Texts in a bucket that are all compared with each other.
 SMALL = 6
 #: Central texts of a large bucket that the texts not linked to the first are aligned with.
-CENTRAL = 16
+CENTRAL = 8
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
