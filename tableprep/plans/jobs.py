@@ -2,8 +2,8 @@
 
 Every job checks its input before touching any output, reads the CSV with
 the rules of :mod:`tableprep.sources.csv`, and writes the records it rejects
-(more cells than the header) to a side folder as Parquet with their file and
-line.  Each job parses its input once (see
+(more cells than the header) to a side folder as Parquet with their file, line
+and cells; runs add to that folder.  Each job parses its input once (see
 :func:`tableprep.sources.csv.open_csv`).
 """
 
@@ -23,7 +23,7 @@ from tableprep.operators.fill import fill_missing
 from tableprep.operators.filters import filter_equals
 from tableprep.operators.offset import skip_rows_in_file_order
 from tableprep.sinks.files import write_csv, write_parquet
-from tableprep.sinks.rewrite import rewrite_csv_in_place
+from tableprep.sinks.rewrite import recover_interrupted_swap, rewrite_csv_in_place
 from tableprep.sources.csv import CsvRead, open_csv, read_csv, records_from_lines
 
 log = logging.getLogger(__name__)
@@ -71,6 +71,8 @@ def csv_to_parquet(
     """
     with _open(spark, src, schema, quoted) as read:
         if types is not None:
+            if len(types) != len(read.schema.fields):
+                raise ValueError(f"{len(types)} types are declared for the columns {read.schema.names}")
             declared = T.StructType([T.StructField(f.name, t) for f, t in zip(read.schema.fields, types)])
             read = CsvRead(read.records, declared, read.tokens)
         rows = read.rows(with_source=keep_order)
@@ -80,7 +82,7 @@ def csv_to_parquet(
             keys = ["source_file", "line_no"]
             rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
         write_parquet(rows, dst)
-        read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
+        read.write_rejects(_side(dst, rejects))
     return read
 
 
@@ -109,6 +111,7 @@ def clean_to_parquet(spark: SparkSession, src: str, dst: str, rejects: str | Non
 
 def clean_csv(spark: SparkSession, path: str, rejects: str | None = None) -> CsvRead:
     """Rewrite the CSV folder at ``path`` in place with missing cells zero-filled."""
+    recover_interrupted_swap(spark, path)
     _require(spark, path)
     return rewrite_csv_in_place(spark, path, fill_missing, rejects_path=_side(path, rejects))
 
@@ -126,7 +129,7 @@ def filter_csv(
     with _open(spark, src, schema) as read:
         _require_column(read, column)
         write_csv(filter_equals(read.rows(), column, value), dst)
-        read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
+        read.write_rejects(_side(dst, rejects))
     print(dst)
     return read
 
@@ -144,6 +147,7 @@ def clean_and_filter(
     The column is checked before the input is touched.  Returns the export
     read back.
     """
+    recover_interrupted_swap(spark, src)
     with _open(spark, src) as read:
         _require_column(read, column)
         rewrite_csv_in_place(spark, src, fill_missing, rejects_path=_side(src, rejects), source=read)
@@ -173,7 +177,7 @@ def export_by_value(
         # into every folder.
         rows = read.rows().withColumn(folder, F.col(column)).hint("rebalance", folder)
         write_csv(rows, dst, partition_by=[folder])
-        read.rejects().write.mode("overwrite").parquet(_side(dst, rejects))
+        read.write_rejects(_side(dst, rejects))
     return count_by_folder(spark, dst, read.schema, folder).withColumnRenamed(folder, column)
 
 

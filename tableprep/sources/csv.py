@@ -11,7 +11,8 @@ landing process.  Two dialects are supported:
   every comma.  Records never span lines, so inputs split at any line.
 
 Each file's first non-empty record is its header; empty lines outside quotes
-are skipped.  A cell equal to one of the missing tokens is null.  Numbers are
+are skipped.  A quote between other characters of a plain cell (``6" pipe``)
+is text.  A cell equal to one of the missing tokens is null.  Numbers are
 parsed after trimming spaces; text keeps its exact text.  Records with fewer
 cells than the header are padded with nulls; records with more are rejected
 and reported with their file and first line.
@@ -77,8 +78,11 @@ FALSE_WORDS = ("False", "FALSE", "false")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
 
-# A comma separates cells only when an even number of quotes follows it.
-_QUOTED_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A cell after its comma: one that opens with a quote reaches to the comma after its closing quote.
+_QUOTED_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+
+# A quote within a plain cell, such as an inch mark: it neither opens nor closes a cell.
+_PLAIN_QUOTE = r'(?<=[^",])"(?=[^",])'
 
 DEFAULT_BLOCK_LINES = 256
 DEFAULT_GROUP_BLOCKS = 1024
@@ -98,11 +102,11 @@ def records_from_lines(
     lines = lines.select("file_name", "line_no", "line")
     records = _quoted_records(lines, block_lines, group_blocks) if quoted else _plain_records(lines)
     record = F.col("record")
-    separator = _QUOTED_SEPARATOR if quoted else ","
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_QUOTED_CELL), F.lit(1))
     # Most records hold no quote at all: split them at every comma and skip
     # the per-cell unquoting.
     cells = F.when(
-        record.contains('"'), F.transform(F.split(record, separator, -1), _unquote)
+        record.contains('"'), F.transform(quoted_cells if quoted else F.split(record, ",", -1), _unquote)
     ).otherwise(F.split(record, ",", -1))
     return records.select("file_name", "line_no", "is_header", cells.alias("cells"))
 
@@ -126,7 +130,8 @@ def _plain_records(lines: DataFrame) -> DataFrame:
 
 def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int = DEFAULT_GROUP_BLOCKS) -> DataFrame:
     nonempty = F.col("line") != ""
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    marks = F.regexp_replace("line", _PLAIN_QUOTE, "")
+    quotes = F.when(F.contains("line", F.lit('"')), F.length(marks) - F.length(F.replace(marks, F.lit('"')))).otherwise(0)
     lines = lines.select(
         "file_name",
         "line_no",
@@ -395,6 +400,12 @@ def rejected_rows(records: DataFrame, width: int) -> DataFrame:
     )
 
 
+def rejected_records(records: DataFrame, width: int) -> DataFrame:
+    """As :func:`rejected_rows`, with the records' ``cells``."""
+    rejected = records.filter(~F.col("is_header") & (F.size("cells") > width))
+    return rejected.select("file_name", "line_no", F.size("cells").cast("int").alias("cell_count"), "cells")
+
+
 @dataclass(frozen=True)
 class CsvRead:
     """A parsed CSV input: its records and the schema that types them."""
@@ -409,6 +420,13 @@ class CsvRead:
     def rejects(self) -> DataFrame:
         return rejected_rows(self.records, len(self.schema.fields))
 
+    def rejected_records(self) -> DataFrame:
+        return rejected_records(self.records, len(self.schema.fields))
+
+    def write_rejects(self, path: str) -> None:
+        """Add the rejected records, with the time, to the Parquet folder ``path``; earlier ones stay."""
+        self.rejected_records().withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(path)
+
 
 def parse_csv_lines(
     lines: DataFrame,

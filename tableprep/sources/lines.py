@@ -35,8 +35,11 @@ def read_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame
     ``line`` (text without its line feed; LF, CRLF and CR all end a line, and
     a byte-order mark opening a file is dropped).  Files whose names do not match
     ``glob`` are ignored, as are Spark's own ``_SUCCESS`` and hidden files.
+    If ``path`` is a file itself, it is read whatever its name.
     """
     root = storage.qualify(spark, path)
+    if storage.is_file(spark, path):
+        root, glob = root.rpartition("/")[0], "*"
     scan = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)

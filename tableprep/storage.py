@@ -21,7 +21,7 @@ def _path(spark: SparkSession, path: str):
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path``, as Spark reports it in ``_metadata.file_path``."""
     fs, hpath = _path(spark, path)
-    uri = fs.makeQualified(hpath).toString().rstrip("/")
+    uri = fs.makeQualified(hpath).toUri().toString().rstrip("/")
     return uri.replace("file:///", "file:/", 1) if uri.startswith("file:///") else uri
 
 
@@ -30,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def is_complete_output(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -59,6 +64,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file below ``path``, as a path relative to it."""
+    fs, hpath = _path(spark, path)
+    root = fs.makeQualified(hpath).toString().rstrip("/") + "/"
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        found.append(files.next().getPath().toString().removeprefix(root))
+    return found
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     fs, hpath = _path(spark, path)
     fs.setTimes(hpath, int(millis), -1)

@@ -156,10 +156,10 @@ def test_matches_python_csv_module_on_random_files(spark):
 
 
 def test_unquoted_dialect_keeps_header_names_as_written(spark):
-    text = '"Index", Height(Inches)", "Weight(Pounds)"\n1, 65.78, 112.99\n2, 71.52, 136.49 \n\n'
+    text = '"Index", Height(Inches)", "Weight(Pounds)"\n1, 61.25, 140.5\n2, 70.1, 155.75 \n\n'
     read = parse_csv_lines(lines_frame(spark, {"hw.csv": text, "only_header.csv": text.split("\n")[0] + "\n"}), quoted=False)
     assert read.schema.names == ["Index", ' Height(Inches)"', ' "Weight(Pounds)"']
-    assert sorted(map(tuple, read.rows().collect())) == [(1, 65.78, 112.99), (2, 71.52, 136.49)]
+    assert sorted(map(tuple, read.rows().collect())) == [(1, 61.25, 140.5), (2, 70.1, 155.75)]
 
 
 def test_file_reader_numbers_lines_across_splits(spark, workdir):
@@ -197,3 +197,17 @@ def test_byte_order_mark_and_crlf_files(spark, workdir):
     read = read_csv(spark, workdir)
     assert read.schema.names == ["id", "name"]
     assert sorted(map(tuple, read.rows().collect())) == [(1, "Ann"), (2, "B\nC")]
+
+
+def test_quote_within_a_plain_cell_is_text(spark):
+    # Invented records; the second name holds an inch mark.
+    rows = "".join(f"{i},name{i}\n" for i in range(2, 100))
+    read = parse_csv_lines(lines_frame(spark, {"a.csv": 'id,name\n0,Ada\n1,6" Bo\n' + rows + '100,"x, ""y""\nz"\n,\n'}))
+    found = {r.id: r.name for r in read.rows().collect()}
+    assert len(found) == 102 and found[1] == '6" Bo' and found[100] == 'x, "y"\nz' and found[None] is None
+
+
+def test_long_quoted_record_is_split_in_linear_time(spark):
+    record = ",".join(['"a, b"'] * 16000)
+    records = records_from_lines(lines_frame(spark, {"a.csv": record + "\n"}))
+    assert records.first().cells == ["a, b"] * 16000

@@ -201,3 +201,40 @@ def test_late_file_with_old_timestamp_is_ingested(spark, workdir):
     os.utime(late, (1_577_836_800, 1_577_836_800))  # an arrival stamp years before the first file
     ingest_landing(spark, landing, table, check, STAFF_SCHEMA).awaitTermination()
     assert sorted(r.EmployeeID for r in landed_table(spark, table).collect()) == [1, 2]
+
+
+def test_rejected_records_keep_their_text_over_reruns(spark, workdir):
+    # Invented records; the second holds a cell too many.
+    src = write_files(workdir, {"in/a.csv": "id,name\n1,Ada\n2,Bo,extra\n3,\n", "in/notes.txt": "keep me"}) + "/in"
+    jobs.clean_csv(spark, src)
+    jobs.clean_csv(spark, src)
+    rejects = spark.read.parquet(src + ".rejects").collect()
+    assert [(r.line_no, r.cells) for r in rejects] == [(3, ["2", "Bo", "extra"])]
+    assert open(src + "/notes.txt").read() == "keep me"
+
+
+def test_jobs_finish_an_interrupted_swap_first(spark, workdir):
+    for name, job in (("one", lambda p: jobs.clean_csv(spark, p)), ("two", lambda p: jobs.clean_and_filter(spark, p, p + "-out", "id", 1))):
+        src = write_files(workdir, {f"{name}/a.csv": "id,name\n1,Ada\n"}) + f"/{name}"
+        write_files(workdir, {f"{name}.backup-00000000000000000001-old/a.csv": "id,name\n9,Old\n"})
+        os.rename(src, src + ".backup-00000000000000000002-new")
+        job(src)
+        assert [tuple(r) for r in read_csv(spark, src).rows().collect()] == [(1, "Ada")]
+
+
+def test_cached_input_and_spaces_in_paths_are_not_overwritten(spark, workdir):
+    target = workdir + "/a folder"
+    spark.range(10).write.parquet(target)
+    cached = spark.read.parquet(target).cache()
+    cached.count()
+    for write in (write_parquet, write_csv):
+        with pytest.raises(ValueError, match="overlaps"):
+            write(cached.filter("id < 3"), target)
+    cached.unpersist()
+    assert spark.read.parquet(target).count() == 10
+
+
+def test_named_file_is_read_whatever_its_extension(spark, workdir):
+    root = write_files(workdir, {"a folder/staff.txt": "id,name\n1,Ada\n"})
+    read = read_csv(spark, root + "/a folder/staff.txt")
+    assert [tuple(r) for r in read.rows(with_source=True).collect()] == [("staff.txt", 2, 1, "Ada")]
