@@ -46,8 +46,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.operators.joins import small_table
-
 # The default missing-cell tokens of pandas' CSV reader (empty cell included).
 MISSING_TOKENS = (
     "",
@@ -81,8 +79,18 @@ DECIMAL_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?
 # A cell after its comma: one that opens with a quote reaches to the comma after its closing quote.
 _QUOTED_CELL = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
-# A quote within a plain cell, such as an inch mark: it neither opens nor closes a cell.
-_PLAIN_QUOTE = r'(?<=[^",])"(?=[^",])'
+# Within a block of lines, each after a line feed: a cell, a complete record, all complete records from the start,
+# and the next record or, if it is not complete, the rest.
+_CELL = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|(?!")[^,\n]*+)'
+_RECORD = rf"\n{_CELL}(?:,{_CELL})*+(?=\n|\z)"
+_RECORDS = rf"\A(?:{_RECORD})*+"
+_PIECE = rf"\G(?:{_RECORD}|(?s:.+))"
+
+# What precedes a line that begins inside quotes.
+_LINE_IN_QUOTES = '\n"'
+
+# More characters than a text can hold.
+_ALL = 2**31 - 1
 
 DEFAULT_BLOCK_LINES = 256
 DEFAULT_GROUP_BLOCKS = 1024
@@ -119,148 +127,161 @@ def _unquote(cell: Column) -> Column:
 
 def _plain_records(lines: DataFrame) -> DataFrame:
     text = lines.filter(F.col("line") != "")
-    heads = text.groupBy("file_name").agg(F.min("line_no").alias("header_line"))
-    return text.join(small_table(heads), "file_name").select(
-        "file_name",
-        "line_no",
-        (F.col("line_no") == F.col("header_line")).alias("is_header"),
-        F.col("line").alias("record"),
+    heads = text.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    # Joined by file and line, so that a large file is spread over all tasks.
+    return text.join(heads.withColumn("head", F.lit(True)), ["file_name", "line_no"], "left").select(
+        "file_name", "line_no", F.col("head").isNotNull().alias("is_header"), F.col("line").alias("record")
     )
 
 
-def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int = DEFAULT_GROUP_BLOCKS) -> DataFrame:
-    nonempty = F.col("line") != ""
-    marks = F.regexp_replace("line", _PLAIN_QUOTE, "")
-    quotes = F.when(F.contains("line", F.lit('"')), F.length(marks) - F.length(F.replace(marks, F.lit('"')))).otherwise(0)
-    lines = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        (quotes % 2).cast("int").alias("q"),
-        F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("blk"),
+def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int) -> DataFrame:
+    block = F.floor((F.col("line_no") - 1) / F.lit(block_lines))
+    blocks = (
+        lines.filter(F.col("file_name").isNotNull() & F.col("line_no").isNotNull() & F.col("line").isNotNull())
+        .groupBy("file_name", block.alias("blk"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
     )
-    # One row per block, from a plain aggregate: how many lines hold an odd
-    # number of quotes, and the last of them.
-    blocks = lines.groupBy("file_name", "blk").agg(
-        F.sum("q").alias("odd_lines"),
-        F.max(F.when(F.col("q") == 1, F.col("line_no"))).alias("last_odd"),
-        F.min(F.when(nonempty, F.col("line_no"))).alias("first_text"),
+    # Both sides stay partitioned by block: a broadcast of small inputs would leave all texts to few tasks.
+    blocks = blocks.join(_entries(_effects(blocks), group_blocks).hint("shuffle_hash"), ["file_name", "blk"])
+    entered, left = F.col("entered_open"), F.col("left_open")
+
+    # Each piece is one record, or the part of one that reaches over the block's start or end.
+    text = F.concat(F.when(entered, _LINE_IN_QUOTES).otherwise("\n"), F.array_join("lines.line", "\n"))
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
+    pieces = F.when(entered | text.contains('"'), pieces).otherwise(F.transform("lines.line", lambda x: F.concat(F.lit("\n"), x)))
+    blocks = blocks.withColumn("pieces", pieces)
+    count = F.size("pieces")
+    starts = F.when(count == F.size("lines"), F.sequence(F.lit(0), count - 1)).otherwise(
+        F.aggregate(
+            "pieces",
+            F.array(F.lit(0)),
+            lambda found, piece: F.concat(found, F.array(F.element_at(found, -1) + _line_feeds(piece))),
+        )
     )
-    blocks = _block_states(blocks, group_blocks)
-    joined = lines.join(small_table(blocks), ["file_name", "blk"])
-
-    # A block entered outside quotes with no odd line holds only one-line records.
-    plain = (F.col("entry") == 0) & (F.col("odd_lines") == 0)
-    singles = joined.filter(plain & nonempty).select(
-        "file_name",
-        "line_no",
-        (F.col("line_no") == F.col("header_line")).alias("is_header"),
-        F.col("line").alias("record"),
+    numbers = F.transform(starts, lambda start: F.get("lines", start)["line_no"])
+    blocks = blocks.select("file_name", "blk", "header_line", "entered_open", "left_open", "opened_at", "pieces", numbers.alias("numbers"))
+
+    first, last = F.when(entered, 1).otherwise(0), F.when(left, 1).otherwise(0)
+    records = F.slice(F.arrays_zip("numbers", "pieces"), first + 1, F.greatest(count - first - last, F.lit(0)))
+    whole = (
+        blocks.select("file_name", "header_line", F.inline(records).alias("line_no", "piece"))
+        .filter(F.col("piece") != "\n")
+        .select("file_name", "line_no", "header_line", F.substring("piece", 2, _ALL).alias("record"))
     )
 
-    # Blocks that a record crosses (entered or left inside quotes) are rare.
-    crossing = (F.col("entry") == 1) | ((F.col("entry") + F.col("odd_lines")) % 2 == 1)
-    closed = _with_record_start(joined.filter(~plain & ~crossing))
-    whole = Window.partitionBy("file_name", "blk", "record_start").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
+    # A record that reaches over blocks is put together from its parts: few are.
+    continued = F.struct(
+        F.col("opened_at").alias("line_no"),
+        F.col("blk"),
+        F.substring(F.get("pieces", F.lit(0)), 1 + len(_LINE_IN_QUOTES), _ALL).alias("part"),
     )
-    within = (
-        closed.select(
-            "file_name",
-            "line_no",
-            "record_start",
-            "header_line",
-            F.array_join(F.collect_list("line").over(whole), "\n").alias("record"),
-        )
-        .filter(F.col("line_no") == F.col("record_start"))
-        .select(
-            "file_name",
-            "line_no",
-            (F.col("line_no") == F.col("header_line")).alias("is_header"),
-            "record",
-        )
+    opened = F.struct(
+        F.get("numbers", count - 1).alias("line_no"),
+        F.col("blk"),
+        F.substring(F.get("pieces", count - 1), 2, _ALL).alias("part"),
     )
+    parts = F.array_compact(F.array(F.when(entered, continued), F.when(left & ~(entered & (count == 1)), opened)))
     across = (
-        _with_record_start(joined.filter(crossing))
-        .groupBy("file_name", "record_start")
+        blocks.filter(entered | left)
+        .select("file_name", "header_line", F.inline(parts))
+        .groupBy("file_name", "line_no")
         .agg(
-            F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
             F.min("header_line").alias("header_line"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("blk", "part")))["part"], "\n").alias("record"),
         )
-        .select(
-            "file_name",
-            F.col("record_start").alias("line_no"),
-            (F.col("record_start") == F.col("header_line")).alias("is_header"),
-            F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"),
-        )
     )
-    return singles.unionByName(within).unionByName(across)
+    return whole.unionByName(across).select(
+        "file_name", "line_no", (F.col("line_no") == F.col("header_line")).alias("is_header"), "record"
+    )
 
 
-def _block_states(blocks: DataFrame, group_blocks: int) -> DataFrame:
-    """Entry state, carried record start and header line of every block.
+def _line_feeds(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n")))
 
-    A block is entered inside quotes when an odd number of odd lines came
-    before it in its file, and the record then open began on the last odd
-    line before it.  Both are prefixes over the blocks of a file, computed in
-    two levels so that no window partition holds more than ``group_blocks``
-    rows: first over groups of blocks per file, then over the blocks inside
-    each group.
+
+def _effects(blocks: DataFrame) -> DataFrame:
+    """What each block does to a reader that enters it outside or inside quotes.
+
+    ``out_open`` and ``in_open`` tell whether the reader leaves it inside
+    quotes, ``out_start`` and ``in_start`` on which of its lines the record
+    then open began (null if before the block).
     """
-    blocks = blocks.withColumn("grp", F.floor(F.col("blk") / F.lit(group_blocks)))
+    text = F.array_join("lines.line", "\n")
+    quotes = text.contains('"')
+    tail = {
+        "out": F.when(quotes, F.regexp_replace(F.concat(F.lit("\n"), text), _RECORDS, "")).otherwise(""),
+        "in": F.regexp_replace(F.concat(F.lit(_LINE_IN_QUOTES), text), _RECORDS, ""),
+    }
+    first_text = F.get(F.filter("lines", lambda x: x["line"] != ""), F.lit(0))["line_no"]
+    tails = blocks.select("file_name", "blk", "lines", *[t.alias(name) for name, t in tail.items()])
+    before = F.size("lines") - _line_feeds(F.col("in"))
+    return tails.select(
+        "file_name",
+        "blk",
+        (F.col("out") != "").alias("out_open"),
+        (F.col("in") != "").alias("in_open"),
+        F.when(F.col("out") != "", F.get("lines", F.size("lines") - _line_feeds(F.col("out")))["line_no"]).alias("out_start"),
+        F.when((F.col("in") != "") & (before > 0), F.get("lines", before)["line_no"]).alias("in_start"),
+        first_text.alias("first_text"),
+    )
+
+
+def _entries(blocks: DataFrame, group_blocks: int) -> DataFrame:
+    """Whether each block is entered and left inside quotes, and where the record open at its start began.
+
+    The effects of blocks combine in order, first within groups of
+    ``group_blocks`` blocks, then over the groups of a file, so that no window
+    partition holds all blocks of a large file.
+    """
+    blocks = _combined(blocks.withColumn("grp", F.floor(F.col("blk") / F.lit(group_blocks))), ["file_name", "grp"], "blk")
     groups = blocks.groupBy("file_name", "grp").agg(
-        F.sum("odd_lines").alias("g_odd"),
-        F.max("last_odd").alias("g_last"),
-        F.min("first_text").alias("g_first"),
+        *[F.max_by(f"all_{name}", "blk").alias(name) for name in _EFFECT], F.min("first_text").alias("first_text")
     )
-    earlier_groups = Window.partitionBy("file_name").orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.select(
+    groups = _combined(groups, ["file_name"], "grp").select(
         "file_name",
         "grp",
-        F.coalesce(F.sum("g_odd").over(earlier_groups), F.lit(0)).alias("g_before"),
-        F.max("g_last").over(earlier_groups).alias("g_carry"),
-        F.min("g_first").over(Window.partitionBy("file_name")).alias("header_line"),
+        F.coalesce("before_out_open", F.lit(False)).alias("group_open"),
+        F.col("before_out_start").alias("group_start"),
+        F.min("first_text").over(Window.partitionBy("file_name")).alias("header_line"),
     )
     blocks = blocks.join(groups, ["file_name", "grp"])
-    earlier = Window.partitionBy("file_name", "grp").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+
+    def given(outside: str, inside: str) -> Column:
+        return F.when(F.col("group_open"), F.col(inside)).otherwise(F.col(outside))
+
     return blocks.select(
         "file_name",
         "blk",
-        "odd_lines",
-        # Entered inside quotes when an odd number of odd lines came before.
-        ((F.col("g_before") + F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0))) % 2).alias("entry"),
-        # The record open at the block's start began on the last odd line before it.
-        F.coalesce(F.max("last_odd").over(earlier), F.col("g_carry")).alias("carry"),
+        F.coalesce(given("before_out_open", "before_in_open"), "group_open").alias("entered_open"),
+        given("all_out_open", "all_in_open").alias("left_open"),
+        F.coalesce(given("before_out_start", "before_in_start"), "group_start").alias("opened_at"),
         "header_line",
     )
 
 
-def _with_record_start(lines: DataFrame) -> DataFrame:
-    """Mark each line with the first line of its record, dropping skipped empty lines.
+_EFFECT = ("out_open", "in_open", "out_start", "in_start")
+
 
-    A line inside quotes continues the record opened on the last odd line
-    before it (in its block, else the block's carry); an empty line outside
-    quotes is skipped.
+def _combined(spans: DataFrame, by: list[str], order: str) -> DataFrame:
+    """Add the joint effect of each span and all before it (``all_*``), and of those before it (``before_*``).
+
+    A span whose effect does not depend on how it is entered settles the state;
+    after it, or from the start, each span that turns the state counts.
     """
-    before = Window.partitionBy("file_name", "blk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    marked = lines.select(
-        "file_name",
-        "blk",
-        "line_no",
-        "line",
-        "header_line",
-        "carry",
-        ((F.col("entry") + F.coalesce(F.sum("q").over(before), F.lit(0))) % 2).alias("inside"),
-        F.max(F.when(F.col("q") == 1, F.col("line_no"))).over(before).alias("prev_odd"),
-    )
-    return marked.filter((F.col("inside") == 1) | (F.col("line") != "")).withColumn(
-        "record_start",
-        F.when(F.col("inside") == 0, F.col("line_no")).otherwise(
-            F.coalesce(F.col("prev_odd"), F.col("carry"))
-        ),
-    )
+    ordered = Window.partitionBy(*by).orderBy(order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = F.col("out_open") & ~F.col("in_open")
+    spans = spans.withColumn("turns", F.sum(turns.cast("int")).over(so_far))
+    settles = F.when(F.col("out_open") == F.col("in_open"), F.struct(F.col("out_open").cast("int").alias("open"), "turns"))
+    spans = spans.withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
+    for side, start in (("out", 0), ("in", 1)):
+        state = F.coalesce(F.col("settled.open") - F.col("settled.turns"), F.lit(start)) + F.col("turns")
+        spans = spans.withColumn(f"all_{side}_open", state % 2 != 0)
+    for side, start in (("out", False), ("in", True)):
+        entered = F.lag(f"all_{side}_open", 1, start).over(ordered)
+        spans = spans.withColumn(f"start_{side}", F.when(entered, F.col("in_start")).otherwise(F.col("out_start")))
+        spans = spans.withColumn(f"all_{side}_start", F.max(f"start_{side}").over(so_far))
+    return spans.select("*", *[F.lag(f"all_{name}").over(ordered).alias(f"before_{name}") for name in _EFFECT])
 
 
 def missing_to_null(cell: Column, tokens=MISSING_TOKENS) -> Column:

@@ -9,9 +9,8 @@ one task:
 1. each split reports how many lines it holds (a small aggregate: one row per
    split, not per line);
 2. a window over each file's splits turns those counts into offsets;
-3. the offsets are joined back (broadcast when the split table proves
-   small), and a line's number is its split's offset plus its position
-   inside the split.
+3. the offsets are joined back by split, and a line's number is its split's
+   offset plus its position inside the split.
 
 The position inside a split comes from ``monotonically_increasing_id``, whose
 low bits count rows within a task; lines of one split are contiguous and in
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep import storage
-from tableprep.operators.joins import small_table
 
 
 def read_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -68,7 +66,7 @@ def number_lines(scan: DataFrame, root: str | None = None) -> DataFrame:
         "first_pos",
         F.coalesce(F.sum("split_lines").over(by_file), F.lit(0)).alias("lines_before"),
     )
-    numbered = scan.join(small_table(offsets), ["file_path", "split_start"])
+    numbered = scan.join(offsets, ["file_path", "split_start"])
     if root:
         prefix = root + "/"
         name = F.when(
