@@ -3,18 +3,15 @@
 from tableprep.operators.aggregates import row_count, sum_values
 from tableprep.operators.fill import fill_missing
 from tableprep.operators.filters import filter_equals, filter_values, map_values
-from tableprep.operators.joins import join_small, small_table
 from tableprep.operators.offset import skip_rows_by_key, skip_rows_in_file_order
 
 __all__ = [
     "fill_missing",
     "filter_equals",
     "filter_values",
-    "join_small",
     "map_values",
     "row_count",
     "skip_rows_by_key",
     "skip_rows_in_file_order",
-    "small_table",
     "sum_values",
 ]

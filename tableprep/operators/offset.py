@@ -11,56 +11,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Ranks up to this many are resolved with a bounded per-partition top-n.
-TOP_N_LIMIT = 100_000
-_ACCURACY = 10_000
+# Key ranges that one pass counts.
+RANGES = 4096
 
 
 def skip_rows_by_key(df: DataFrame, n: int, key: str) -> DataFrame:
-    """Drop the ``n`` rows with the smallest ``key`` (a unique key giving the stored order).
+    """Drop the ``n`` rows with the smallest ``key`` (unique integers giving the stored order).
 
-    Rows with a null key are ordered last, so they are kept unless the table
-    is shorter than n.  Exact for any n: small n use one bounded top-n query;
-    large n first narrow the key range with approximate percentiles and exact
-    counts, all distributed.
+    The key of the n-th row is found by counting the rows of ``RANGES`` key
+    ranges, then those of the range that holds it, and so on: a few
+    passes, at most seven, whatever ``n`` and the number of rows are.
+
+    Rows with a null key come last, in no order: an ``n`` that drops some of
+    them but not all is an error, as is a repeated key at the cut.
     """
     if n <= 0:
         return df
     k = df[key]
-    keys = df.select(k.alias("k")).filter(F.col("k").isNotNull())
-    cut = _nth_smallest(keys, n)
-    if cut is None:
+    keys = df.select(k.cast("bigint").alias("k"))
+    rows, keyed, low, high = keys.agg(F.count(F.lit(1)), F.count("k"), F.min("k"), F.max("k")).first()
+    if n >= rows:
         return df.filter(F.lit(False))
-    return df.filter(k.isNull() | (k > F.lit(cut)))
+    if n > keyed:
+        raise ValueError(f"only {keyed} of {rows} rows have a {key}; the others have no order")
+    return df.filter(k.isNull() | (k > F.lit(_nth_smallest(keys, n, low, high))))
 
 
-def _nth_smallest(keys: DataFrame, n: int):
-    lower = upper = None
-    remaining = n
+def _nth_smallest(keys: DataFrame, n: int, low: int, high: int) -> int:
     while True:
-        if remaining == 0:
-            return lower
-        cand = keys
-        if lower is not None:
-            cand = cand.filter(F.col("k") > F.lit(lower))
-        if upper is not None:
-            cand = cand.filter(F.col("k") <= F.lit(upper))
-        if remaining <= TOP_N_LIMIT:
-            row = cand.orderBy("k").limit(remaining).agg(F.max("k"), F.count(F.lit(1))).first()
-            return row[0] if row[1] == remaining else None
-        size = cand.count()
-        if size < remaining:
-            return None
-        if size - remaining < TOP_N_LIMIT:
-            return cand.orderBy(F.col("k").desc()).limit(size - remaining + 1).agg(F.min("k")).first()[0]
-        split = cand.agg(F.percentile_approx("k", remaining / size, _ACCURACY)).first()[0]
-        below = cand.filter(F.col("k") <= F.lit(split)).count()
-        if below <= remaining:
-            lower, remaining = split, remaining - below
-        elif upper is not None and split >= upper:
-            raise RuntimeError("key is not unique enough to locate the offset")
-        else:
-            upper = split
+        width = (high - low) // RANGES + 1
+        inside = keys.filter(F.col("k").between(low, high))
+        counts = inside.groupBy(F.expr(f"k div {width}L").alias("range")).agg(
+            F.count(F.lit(1)).alias("rows"), F.min("k").alias("low"), F.max("k").alias("high")
+        )
+        for found in sorted(counts.collect(), key=lambda r: r["low"]):
+            if n <= found["rows"]:
+                break
+            n -= found["rows"]
+        if n == found["rows"]:
+            return found["high"]
+        if found["low"] == found["high"]:
+            raise ValueError(f"the key {found['low']} is repeated at the cut")
+        low, high = found["low"], found["high"]
 
 
 def skip_rows_in_file_order(spark: SparkSession, path: str, n: int) -> DataFrame:

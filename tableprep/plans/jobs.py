@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,10 @@ from tableprep.sources.csv import CsvRead, open_csv, read_csv, records_from_line
 log = logging.getLogger(__name__)
 
 
-def _require(spark: SparkSession, path: str) -> None:
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"input {path} does not exist")
+def _require(spark: SparkSession, path: str | Sequence[str]) -> None:
+    for name in [path] if isinstance(path, str) else path:
+        if not storage.exists(spark, name):
+            raise FileNotFoundError(f"input {name} does not exist")
 
 
 def _side(path: str, rejects: str | None) -> str:
@@ -39,7 +40,7 @@ def _side(path: str, rejects: str | None) -> str:
 
 
 @contextmanager
-def _open(spark: SparkSession, src: str, schema=None, quoted: bool = True) -> Iterator[CsvRead]:
+def _open(spark: SparkSession, src: str | Sequence[str], schema=None, quoted: bool = True) -> Iterator[CsvRead]:
     _require(spark, src)
     with open_csv(spark, src, schema, quoted) as read:
         yield read
@@ -52,7 +53,7 @@ def _require_column(read: CsvRead, column: str) -> None:
 
 def csv_to_parquet(
     spark: SparkSession,
-    src: str,
+    src: str | Sequence[str],
     dst: str,
     rejects: str | None = None,
     schema: T.StructType | None = None,
@@ -61,7 +62,7 @@ def csv_to_parquet(
     fill: bool = False,
     types: tuple[T.DataType, ...] | None = None,
 ) -> CsvRead:
-    """Convert the CSV files below ``src`` to one typed Parquet folder at ``dst``.
+    """Convert the CSV files below ``src``, or the files it lists, to one typed Parquet folder at ``dst``.
 
     ``keep_order`` stores rows in file-name then line order (a distributed
     range sort), so the Parquet read in storage order gives the CSV order.

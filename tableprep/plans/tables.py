@@ -1,13 +1,14 @@
 """Ready-made jobs over a folder of stored tables (``<tables>/<name>.parquet``).
 
 Each function takes a SparkSession and the folder holding the tables and
-returns a lazy DataFrame; nothing runs until the caller acts on it.  The
-tables are:
+returns a DataFrame.  Inferring types, offsets and ranges start small Spark jobs
+at once; all else runs when the caller acts on the result.  The tables are:
 
 * ``staff``: employee records (EmployeeID, FirstName, LastName, Department, Salary);
 * ``staff_lines`` / ``body_lines``: raw landed CSV files as numbered lines
   (file_name, file_time, line_no, line) of employee records and of height and
   weight measurements;
+* ``department_names``: abbreviated department names and their full names;
 * ``body_metrics``: stored measurements (Index, Height_Inches, Weight_Pounds);
 * ``int_values``: integer values (seq, x); ``power_cases``: (case_id, base, power).
 """
@@ -82,6 +83,20 @@ def staff_greetings(
     return staff.select("EmployeeID", format_template(F.col("FirstName"), prefix, suffix).alias("message"))
 
 
+def staff_full_departments(spark: SparkSession, tables: str) -> DataFrame:
+    """Employee rows with abbreviated department names replaced by full ones.
+
+    ``department_names`` lists (entry_id, abbreviation, full_name); the latest
+    complete entry of an abbreviation counts, and it must match exactly.  A
+    name is replaced once; departments without an entry stay as they are.
+    """
+    listed = _table(spark, tables, "department_names").dropna(subset=["abbreviation", "full_name"])
+    names = listed.groupBy("abbreviation").agg(F.max_by("full_name", "entry_id").alias("full_name"))
+    staff = _table(spark, tables, "staff")
+    named = staff.join(names, staff["Department"] == names["abbreviation"], "left")
+    return named.withColumn("Department", F.coalesce("full_name", "Department")).select(staff.columns)
+
+
 # Landed employee CSV files ---------------------------------------------------
 
 
@@ -133,6 +148,23 @@ def body_after_first_rows(spark: SparkSession, tables: str, n: int = 10) -> Data
     return skip_rows_in_file_order(spark, f"{tables.rstrip('/')}/body_metrics.parquet", n)
 
 
+def weight_on_height(spark: SparkSession, tables: str) -> DataFrame:
+    """The least-squares line that predicts weight from height, over rows with both measures.
+
+    ``slope`` and ``intercept`` are null without two different heights;
+    ``r_squared`` also if all weights are equal.
+    """
+    height, weight = F.col("Height_Inches"), F.col("Weight_Pounds")
+    measured = _table(spark, tables, "body_metrics").dropna(subset=["Height_Inches", "Weight_Pounds"])
+    sloped, varied = F.min(height) < F.max(height), F.min(weight) < F.max(weight)
+    return measured.agg(
+        F.count(F.lit(1)).alias("measurements"),
+        F.when(sloped, F.regr_slope(weight, height)).alias("slope"),
+        F.when(sloped, F.regr_intercept(weight, height)).alias("intercept"),
+        F.when(sloped & varied, F.regr_r2(weight, height)).alias("r_squared"),
+    )
+
+
 # Integer values --------------------------------------------------------------
 
 

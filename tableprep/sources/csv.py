@@ -19,20 +19,15 @@ and reported with their file and first line.
 
 How records are found at scale
 ------------------------------
-Whether a line starts a record depends on the quote parity of everything
-before it in its file, but only lines holding an odd number of quotes change
-that parity, and they are rare.  Lines are grouped into blocks of
-``block_lines`` (256) lines per file.  A plain aggregate gives each block its
-count of odd lines and its last odd line; a two-level prefix over that small
-table (groups of ``group_blocks`` blocks per file, then blocks inside each
-group, so no window partition holds more than one group) tells whether each
-block is entered inside quotes and, if so, on which line the open record
-began.  Blocks entered outside quotes with no odd line hold only one-line
-records, which go straight through without a window or a grouping.  The
-other blocks are ordered by a window per block, so no task ever holds more
-than one block; a record inside one block is assembled by a second window on
-the same partitioning (no further shuffle), and only the rare records that
-cross a block boundary are grouped.  No step puts a whole file in one task.
+Whether a line starts a record depends on the quotes before it in its file.
+The text is shuffled once, into blocks of ``block_lines`` (256) lines of a
+file.  Each block tells how a reader leaves it that enters it outside quotes,
+and one that enters it inside; these effects combine in order over the small
+table of blocks, first within groups of ``group_blocks`` blocks, then over the
+groups of a file.  With its entry state known, each block is cut into records
+by itself, and only the parts of records that cross a block's edge are grouped.
+No step puts a whole file in one task.  A file that ends inside a quoted cell
+is an error that names the file and the record's line.
 """
 
 from __future__ import annotations
@@ -237,12 +232,15 @@ def _entries(blocks: DataFrame, group_blocks: int) -> DataFrame:
     groups = blocks.groupBy("file_name", "grp").agg(
         *[F.max_by(f"all_{name}", "blk").alias(name) for name in _EFFECT], F.min("first_text").alias("first_text")
     )
+    whole = Window.partitionBy("file_name")
+    end = F.max_by(F.struct("all_out_open", "all_out_start"), "grp").over(whole)
+    unclosed = F.format_string("%s ends inside a quoted cell of the record on line %d", "file_name", end["all_out_start"])
     groups = _combined(groups, ["file_name"], "grp").select(
         "file_name",
         "grp",
         F.coalesce("before_out_open", F.lit(False)).alias("group_open"),
         F.col("before_out_start").alias("group_start"),
-        F.min("first_text").over(Window.partitionBy("file_name")).alias("header_line"),
+        F.when(end["all_out_open"], F.raise_error(unclosed)).otherwise(F.min("first_text").over(whole)).alias("header_line"),
     )
     blocks = blocks.join(groups, ["file_name", "grp"])
 

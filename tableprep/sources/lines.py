@@ -20,24 +20,30 @@ every recomputation, so the numbering is stable across executor loss.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep import storage
 
 
-def read_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+def read_lines(spark: SparkSession, path: str | Sequence[str], glob: str = "*.csv") -> DataFrame:
     """Read every file below ``path`` (recursively) as numbered lines.
 
     Returns ``file_name`` (path relative to ``path``), ``line_no`` (from 1) and
     ``line`` (text without its line feed; LF, CRLF and CR all end a line, and
     a byte-order mark opening a file is dropped).  Files whose names do not match
     ``glob`` are ignored, as are Spark's own ``_SUCCESS`` and hidden files.
-    If ``path`` is a file itself, it is read whatever its name.
+    If ``path`` is a file itself, or a list of files, these are read whatever
+    their names; for a list, ``file_name`` is the full path.
     """
-    root = storage.qualify(spark, path)
-    if storage.is_file(spark, path):
-        root, glob = root.rpartition("/")[0], "*"
+    if not isinstance(path, str):
+        path, root, glob = list(path), None, "*"
+    else:
+        root = storage.qualify(spark, path)
+        if storage.is_file(spark, path):
+            root, glob = root.rpartition("/")[0], "*"
     scan = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)

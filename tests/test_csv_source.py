@@ -1,6 +1,7 @@
 """CSV records, cells, missing tokens, inference and typing, on invented files."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -211,3 +212,18 @@ def test_long_quoted_record_is_split_in_linear_time(spark):
     record = ",".join(['"a, b"'] * 16000)
     records = records_from_lines(lines_frame(spark, {"a.csv": record + "\n"}))
     assert records.first().cells == ["a, b"] * 16000
+
+
+def test_file_ending_inside_quotes_is_an_error(spark):
+    lines = lines_frame(spark, {"good.csv": "a,b\n1,2\n", "bad.csv": "a,b\n1,2\n3,\"x\n" + "4,5\n" * 20})
+    for block_lines in (4, 256):
+        with pytest.raises(Exception, match="bad.csv ends inside a quoted cell of the record on line 3"):
+            parse_csv_lines(lines, block_lines=block_lines, group_blocks=2)
+
+
+def test_named_files_are_read_whatever_their_names(spark, workdir):
+    write_files(workdir, {"one.txt": 'a,b\n1,6" pipe\n', "two.CSV": 'a,b\n2,"7"", long"\n', "other.csv": "a,b\n3,no\n"})
+    with gzip.open(workdir + "/three.csv.gz", "wt") as out:
+        out.write("a,b\n4,gz\n")
+    rows = read_csv(spark, [f"{workdir}/{name}" for name in ("one.txt", "two.CSV", "three.csv.gz")]).rows()
+    assert sorted(map(tuple, rows.collect())) == [(1, '6" pipe'), (2, '7", long'), (4, "gz")]

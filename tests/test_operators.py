@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.arith import EXACT, exact_square, int_power, is_divisible_by, is_even
 from tableprep.functions.text import format_template
-from tableprep.operators import offset
 from tableprep.operators.aggregates import row_count, sum_values
 from tableprep.operators.fill import fill_missing
 from tableprep.operators.filters import filter_equals, filter_values, map_values
@@ -111,13 +110,22 @@ def test_skip_rows_by_key(spark, n):
     assert kept == list(range(min(n, 11), 11))
 
 
-def test_skip_rows_by_key_large_offset_path(spark, monkeypatch):
-    monkeypatch.setattr(offset, "TOP_N_LIMIT", 50)
-    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 3 - 7000).alias("seq"))
-    for n in (60, 2500, 4990, 5000):
-        kept = skip_rows_by_key(df, n, "seq").count()
-        assert kept == max(5000 - n, 0)
-        assert skip_rows_by_key(df, n, "seq").agg(F.min("seq")).first()[0] == (n * 3 - 7000 if n < 5000 else None)
+@pytest.mark.parametrize("scale", [1, 3, 2**50 + 1])
+def test_skip_rows_by_key_for_any_offset(spark, scale):
+    df = spark.range(0, 5000, 1, 7).select(((F.col("id") - 2300) * scale).alias("seq"))
+    for n in (10, 2500, 4990):
+        kept = skip_rows_by_key(df, n, "seq").agg(F.count("seq"), F.min("seq")).first()
+        assert tuple(kept) == (5000 - n, (n - 2300) * scale)
+
+
+def test_skip_rows_by_key_with_unordered_rows(spark):
+    df = spark.createDataFrame([(SMALL,), (BIG,), (3,), (3,), (None,), (None,)], "seq bigint")
+    assert sorted(r.seq or 0 for r in skip_rows_by_key(df, 1, "seq").collect()) == [0, 0, 3, 3, BIG]
+    assert [r.seq for r in skip_rows_by_key(df, 4, "seq").collect()] == [None, None]
+    assert skip_rows_by_key(df, 6, "seq").count() == 0
+    for n in (2, 5):
+        with pytest.raises(ValueError):
+            skip_rows_by_key(df, n, "seq")
 
 
 def test_skip_rows_in_file_order(spark, workdir):
@@ -133,18 +141,6 @@ def test_skip_rows_in_file_order(spark, workdir):
     assert "SinglePartition" not in plan
 
 
-def test_join_small_broadcasts_only_when_proven_small(spark):
-    from tableprep.operators.joins import join_small
-
-    big = spark.range(0, 1000).select((F.col("id") % 10).alias("k"), "id")
-    side = spark.range(0, 10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    small = join_small(big, side, ["k"], max_rows=10)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    shuffled = join_small(big, side, ["k"], max_rows=9)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect()))
-    assert small.count() == 1000
-
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

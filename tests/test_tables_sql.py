@@ -39,6 +39,9 @@ CASES = [
     (quality.department_variants, "department_variants"),
     (quality.landing_arrivals, "landing_arrivals"),
     (quality.staff_id_conflicts, "staff_id_conflicts"),
+    (tables.staff_full_departments, "staff_full_departments"),
+    (tables.weight_on_height, "weight_on_height"),
+    (quality.staff_fill_report, "staff_fill_report"),
 ]
 
 
