@@ -51,33 +51,38 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def mixed(documents: DataFrame, targets: DataFrame, key: Column, preference: Column | None = None) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to documents with ``source`` and ``size``.
+    """Set ``source_size``, ``target`` and ``copies`` of documents with ``source`` and ``size``; other columns stay.
 
     key: what tells documents apart.  preference: multiplies the odds of a
     document to be among those sampled; 1 for all if not given.
     """
-    documents = documents.join(
-        targets.select(F.col("source").alias("_source"), "source_size", "target"), F.expr("source <=> _source")
-    ).drop("_source")
+    added = ("source_size", "target", "copies")
+    rows = documents.select(
+        F.struct(*[F.col(f"`{name}`") for name in documents.columns if name not in added]).alias("document"),
+        "source",
+        "size",
+        key.alias("key"),
+        (preference if preference is not None else F.lit(1.0)).alias("preference"),
+    )
+    rows = rows.join(targets.select(F.col("source").alias("of"), "source_size", "target"), F.expr("source <=> of")).drop("of")
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    documents = documents.withColumn("_whole", F.floor(each)).withColumn("_part", each - F.col("_whole"))
-    random = unit_hash(key, F.lit("mix"))
-    odds = F.col("_part") / (1 - F.col("_part")) * (preference if preference is not None else 1.0)
-    rank = F.when(F.col("_part") > 0, random / (1 - random) / odds).otherwise(F.lit(float("inf")))
-    documents = documents.withColumn("_rank", rank)
-    range_of = F.when(F.isnan(F.col("_rank") / (1 + F.col("_rank"))), F.lit(RANKS)).otherwise(F.floor(F.col("_rank") / (1 + F.col("_rank")) * RANKS))
-    documents = documents.withColumn("_range", range_of.cast("int"))
-    ranges = documents.groupBy("source", "_range").agg(F.sum("size").alias("_size"))
-    earlier = W.Window.partitionBy("source").orderBy("_range").rowsBetween(W.Window.unboundedPreceding, -1)
+    rows = rows.withColumn("whole", F.floor(each)).withColumn("part", each - F.col("whole"))
+    random = unit_hash(F.col("key"), F.lit("mix"))
+    odds = F.col("part") / (1 - F.col("part")) * F.col("preference")
+    rows = rows.withColumn("rank", F.when(F.col("part") > 0, random / (1 - random) / odds).otherwise(F.lit(float("inf"))))
+    share = F.col("rank") / (1 + F.col("rank"))
+    rows = rows.withColumn("range", F.when(F.isnan(share), F.lit(RANKS)).otherwise(F.floor(share * RANKS)).cast("int"))
+    ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
+    earlier = W.Window.partitionBy("source").orderBy("range").rowsBetween(W.Window.unboundedPreceding, -1)
     ranges = ranges.select(
-        F.col("source").alias("_s"), F.col("_range").alias("_r"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")
+        F.col("source").alias("of"), F.col("range").alias("at"), F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("start")
     )
-    within = W.Window.partitionBy("source", "_range").orderBy("_rank", key, "size").rowsBetween(W.Window.unboundedPreceding, 0)
-    documents = documents.withColumn("_upto", F.sum("size").over(within)).join(ranges, F.expr("source <=> _s and _range = _r"))
-    wanted = F.col("target") - F.col("_whole") * F.col("source_size")
-    sampled = (F.col("_part") > 0) & (F.col("_start") + F.col("_upto") - F.col("size") / 2 <= wanted)
-    copies = (F.col("_whole") + F.when(sampled, 1).otherwise(0)).cast("int")
-    return documents.withColumn("copies", copies).drop("_whole", "_part", "_rank", "_range", "_upto", "_s", "_r", "_start")
+    within = W.Window.partitionBy("source", "range").orderBy("rank", "key", "size").rowsBetween(W.Window.unboundedPreceding, 0)
+    rows = rows.withColumn("upto", F.sum("size").over(within)).join(ranges, F.expr("source <=> of and range = at"))
+    wanted = F.col("target") - F.col("whole") * F.col("source_size")
+    sampled = (F.col("part") > 0) & (F.col("start") + F.col("upto") - F.col("size") / 2 <= wanted)
+    copies = (F.col("whole") + F.when(sampled, 1).otherwise(0)).cast("int")
+    return rows.select("document.*", "source_size", "target", copies.alias("copies"))
 
 
 def source_sizes(documents: DataFrame) -> DataFrame:

@@ -234,8 +234,9 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest id, with all its columns."""
     row = lambda key, digest: F.md5(F.concat_ws(" ", F.coalesce(key.cast("string"), F.lit("")), F.hex(digest)).cast("binary"))
     kept = classified(documents).groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first"))
-    kept = kept.select(row(F.col("first.doc_id"), F.col("first.digest")).alias("_row"))
-    return documents.withColumn("_row", row(F.col("doc_id"), _digest("text"))).join(kept, "_row").dropDuplicates(["_row"]).drop("_row")
+    kept = kept.select(row(F.col("first.doc_id"), F.col("first.digest")).alias("row"))
+    rows = documents.select(row(F.col("doc_id"), _digest("text")).alias("row"), F.struct("*").alias("document"))
+    return rows.join(kept, "row").dropDuplicates(["row"]).select("document.*")
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

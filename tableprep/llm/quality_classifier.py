@@ -91,9 +91,9 @@ def fit(labelled: DataFrame, trees: int = TREES, depth: int = DEPTH, penalty: fl
 
 
 def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that have a quality label, with it as ``label``; the first of repeated labels counts."""
+    """Documents that have a quality label, with it as ``label``; the lowest of repeated labels counts."""
     labels = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    return documents.join(labels, "doc_id")
+    return documents.drop("label").join(labels, "doc_id")
 
 
 def document_scores(spark: SparkSession, tables: str, threshold: float = THRESHOLD) -> DataFrame:

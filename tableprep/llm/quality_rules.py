@@ -150,13 +150,15 @@ def fit_cutoffs(good: DataFrame, stratum: str, risk: float = RISK, error: float
 
 
 def apply_cutoffs(documents: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
-    """Add ``broken_rules``: the names of the rules by which the method rejects a document."""
-    by_stratum = cutoffs.groupBy(F.coalesce("stratum", F.lit("")).alias("s"), F.col("stratum").isNull().alias("none")).agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
+    """Set ``broken_rules``: the names of the rules by which the method rejects a document; other columns stay."""
+    by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    rows = documents.drop("broken_rules").select(
+        F.struct("*").alias("document"),
+        F.col(stratum).alias("of"),
+        F.struct(*[value().alias(name) for name, value in RULES.items()]).alias("values"),
     )
-    same = (F.coalesce(F.col(stratum), F.lit("")) == F.col("s")) & (F.col(stratum).isNull() == F.col("none"))
-    broken = F.array_compact(F.array(*[F.when(value() >= F.col("cutoffs")[name], F.lit(name)) for name, value in RULES.items()]))
-    return documents.join(by_stratum, same, "left").withColumn("broken_rules", broken).drop("s", "none", "cutoffs")
+    broken = F.array_compact(F.array(*[F.when(F.col("values")[name] >= F.col("cutoffs")[name], F.lit(name)) for name in RULES]))
+    return rows.join(by_stratum, F.expr("of <=> stratum"), "left").select("document.*", broken.alias("broken_rules"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,9 +39,10 @@ def slotted(records: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
         .filter(F.col("content_size") * shards > F.col("total") * HOT_SHARE)
         .select("content", F.lit(True).alias("hot"))
     )
-    placed = records.join(F.broadcast(hot), "content", "left")
+    rows = records.drop("virtual_slot").select(F.struct("*").alias("record"), "key", "content")
+    rows = rows.join(F.broadcast(hot), "content", "left")
     by = F.when(F.col("hot"), F.xxhash64("content", "key")).otherwise(F.xxhash64("content"))
-    return placed.withColumn("virtual_slot", F.pmod(by, F.lit(slots)).cast("int")).drop("hot")
+    return rows.select("record.*", F.pmod(by, F.lit(slots)).cast("int").alias("virtual_slot"))
 
 
 def slot_sizes(placed: DataFrame) -> DataFrame:
@@ -114,12 +115,10 @@ def positions(placed: DataFrame, slot_map: DataFrame) -> DataFrame:
         "virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")
     )
     within = W.Window.partitionBy("virtual_slot").orderBy("key", "content")
-    numbered = placed.withColumn("number", F.row_number().over(within))
-    return (
-        numbered.join(F.broadcast(starts), "virtual_slot")  # one row for each slot
-        .withColumn("position", F.col("start") + F.col("number") - 1)
-        .drop("start", "number")
-    )
+    rows = placed.drop("shard", "position").select(F.struct("*").alias("record"), "virtual_slot", "key", "content")
+    numbered = rows.withColumn("number", F.row_number().over(within))
+    numbered = numbered.join(F.broadcast(starts), "virtual_slot")  # one row for each slot
+    return numbered.select("record.*", "shard", (F.col("start") + F.col("number") - 1).alias("position"))
 
 
 def document_shards(spark: SparkSession, tables: str, shards: int = 8) -> DataFrame:

@@ -133,22 +133,27 @@ def held_out(url_id: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: Mapping[str, str] = RULES) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to the rows of ``pages``."""
-    new = ["host", "path", "rule", "verdict", "score"]
+    """Set ``host``, ``path``, ``rule``, ``verdict`` and ``score`` for the rows of ``pages``; other columns stay."""
     rest = after_scheme(F.col(url))
-    pages = pages.drop(*new).withColumns({"host": host(rest), "path": path(rest), "_id": F.xxhash64(rest)})
-    pages = pages.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    rows = pages.select(
+        F.struct(*[F.col(f"`{name}`") for name in pages.columns if name not in ("host", "path", "rule", "verdict", "score")]).alias("page"),
+        rest.alias("text"),
+        host(rest).alias("host"),
+        path(rest).alias("path"),
+        F.xxhash64(rest).alias("id"),
+    )
+    rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()], F.lit(None).cast("string"))
-    known = pages.select(F.col("_id").alias("id"), rest.alias("text"), (by_rule == "allow").alias("accepted"))
+    known = rows.select("id", "text", (by_rule == "allow").alias("accepted"))
     known = known.groupBy("id").agg(F.first("text").alias("text"), F.first("accepted").alias("accepted"))
     scores = stored(score_urls(known).join(known.select("id", "accepted"), "id"), "url-scores")
     held = scores.filter(held_out(F.col("id")))
     quantile = lambda accepted, share: F.percentile_approx(F.when(F.col("accepted") == accepted, F.col("score")), share, 10000)
     low, high = quantile(True, ERRORS), quantile(False, 1 - ERRORS)
     cut = held.agg(F.least(low, (low + high) / 2).alias("cut"))
-    judged = pages.join(scores.select(F.col("id").alias("_id"), "score"), "_id", "left").crossJoin(F.broadcast(cut))  # one row
+    judged = rows.join(scores.select("id", "score"), "id", "left").crossJoin(F.broadcast(cut))  # one row
     method = F.when(F.col("score") < F.col("cut"), "block").otherwise("allow")
-    return judged.withColumn("verdict", F.coalesce(by_rule, method)).drop("_id", "cut")
+    return judged.select("page.*", "host", "path", "rule", F.coalesce(by_rule, method).alias("verdict"), "score")
 
 
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
