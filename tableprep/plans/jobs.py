@@ -40,9 +40,9 @@ def _side(path: str, rejects: str | None) -> str:
 
 
 @contextmanager
-def _open(spark: SparkSession, src: str | Sequence[str], schema=None, quoted: bool = True) -> Iterator[CsvRead]:
+def _open(spark: SparkSession, src: str | Sequence[str], schema=None, quoted: bool = True, types=None) -> Iterator[CsvRead]:
     _require(spark, src)
-    with open_csv(spark, src, schema, quoted) as read:
+    with open_csv(spark, src, schema, quoted, types=types) as read:
         yield read
 
 
@@ -70,12 +70,7 @@ def csv_to_parquet(
     the header has them; ``types`` declares the column types by position
     instead of inferring them.
     """
-    with _open(spark, src, schema, quoted) as read:
-        if types is not None:
-            if len(types) != len(read.schema.fields):
-                raise ValueError(f"{len(types)} types are declared for the columns {read.schema.names}")
-            declared = T.StructType([T.StructField(f.name, t) for f, t in zip(read.schema.fields, types)])
-            read = CsvRead(read.records, declared, read.tokens)
+    with _open(spark, src, schema, quoted, types) as read:
         rows = read.rows(with_source=keep_order)
         if fill:
             rows = fill_missing(rows)
@@ -145,14 +140,16 @@ def clean_and_filter(
 ) -> DataFrame:
     """Zero-fill the CSV folder ``src`` in place, then export its matching rows to ``dst``.
 
-    The column is checked before the input is touched.  Returns the export
-    read back.
+    The column is checked before the input is touched.  Both outputs come from
+    one parse; the export is written first, while the input is still in place.
+    Returns the export read back.
     """
     recover_interrupted_swap(spark, src)
     with _open(spark, src) as read:
         _require_column(read, column)
+        write_csv(filter_equals(fill_missing(read.rows()), column, value), dst)
         rewrite_csv_in_place(spark, src, fill_missing, rejects_path=_side(src, rejects), source=read)
-    filter_csv(spark, src, dst, column, value, rejects=_side(dst, None), schema=read.schema)
+    print(dst)
     return read_csv(spark, dst, read.schema).rows()
 
 
@@ -213,14 +210,18 @@ def count_data_lines(lines: DataFrame) -> DataFrame:
 
 
 def count_csv_rows(spark: SparkSession, path: str) -> int:
-    """Count the data records of unquoted CSV files below ``path`` and log the time taken."""
+    """Count the data records of unquoted CSV files below ``path`` and print the time taken."""
     _require(spark, path)
-    started = time.perf_counter()
     scan = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path)
     lines = scan.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return timed_count(lines)
+
+
+def timed_count(lines: DataFrame) -> int:
+    """Count the data records of unquoted CSV lines and print the count with the seconds taken."""
+    started = time.perf_counter()
     count = count_data_lines(lines).first()["row_count"]
-    elapsed = time.perf_counter() - started
-    print(f"rows: {count}  seconds: {elapsed:.3f}")
+    print(f"rows: {count}  seconds: {time.perf_counter() - started:.3f}")
     return count
 
 

@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of stored tables (``<tables>/<name>.parquet``).
 
 Each function takes a SparkSession and the folder holding the tables and
-returns a DataFrame.  Inferring types, offsets and ranges start small Spark jobs
-at once; all else runs when the caller acts on the result.  The tables are:
+returns a DataFrame.  Inferring types, offsets, ranges and the timed count start Spark
+jobs at once; all else runs when the caller acts on the result.  The tables are:
 
 * ``staff``: employee records (EmployeeID, FirstName, LastName, Department, Salary);
 * ``staff_lines`` / ``body_lines``: raw landed CSV files as numbered lines
@@ -25,7 +25,7 @@ from tableprep.operators.aggregates import row_count, sum_values
 from tableprep.operators.fill import fill_missing
 from tableprep.operators.filters import filter_equals, filter_values, map_values
 from tableprep.operators.offset import skip_rows_by_key, skip_rows_in_file_order
-from tableprep.plans.jobs import MEASUREMENT_TYPES, count_data_lines, count_records
+from tableprep.plans.jobs import MEASUREMENT_TYPES, count_records, timed_count
 from tableprep.sources.csv import column_types, parse_csv_lines, records_from_lines
 from tableprep.sources.tables import int_range, read_parquet
 
@@ -105,7 +105,10 @@ def _staff_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def staff_csv_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed employee records of the landed CSV files, types inferred over all files."""
+    """Typed employee records of the landed CSV files, types inferred over all files.
+
+    The rejected records are counted in the log; :func:`staff_csv_rejects` lists them.
+    """
     return parse_csv_lines(_staff_lines(spark, tables)).rows()
 
 
@@ -139,8 +142,9 @@ def body_csv_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def body_csv_row_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Number of data records in the landed measurement files."""
-    return count_data_lines(_table(spark, tables, "body_lines"))
+    """Number of data records in the landed measurement files; counts at once and prints the seconds taken."""
+    count = timed_count(_table(spark, tables, "body_lines"))
+    return spark.range(1).select(F.lit(count).cast("bigint").alias("row_count"))
 
 
 def body_after_first_rows(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:

@@ -32,7 +32,8 @@ is an error that names the file and the record's line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -41,6 +42,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 # The default missing-cell tokens of pandas' CSV reader (empty cell included).
 MISSING_TOKENS = (
     "",
@@ -294,11 +297,20 @@ def column_types(records: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     if all are 64-bit integers; else ``double`` if all are decimal numbers;
     else ``boolean`` if all are true/false words; else ``string``.  A column
     with no such cell is ``double``.  Cells past the header's count are
-    ignored.  Returns ``column_name``, ``position`` (from 1), ``inferred_type``
-    and two consistency columns used by :func:`infer_schema`.
+    ignored.  Returns ``column_name``, ``position`` (from 1) and ``inferred_type``.
+    """
+    return _cell_statistics(records, tokens).filter(F.col("column_name").isNotNull())
+
+
+def _cell_statistics(records: DataFrame, tokens) -> DataFrame:
+    """:func:`column_types` for all cell positions, with what :func:`infer_schema` checks and reports.
+
+    Each record with more cells than the header has one cell at the position
+    after the last column, so its row counts the rejected records.
     """
     exploded = records.select(
         "is_header",
+        F.when(~F.col("is_header"), F.struct("file_name", "line_no")).alias("place"),
         F.when(F.col("is_header"), F.size("cells")).alias("header_size"),
         F.posexplode("cells").alias("pos", "raw"),
     )
@@ -311,6 +323,8 @@ def column_types(records: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
         F.min("header_size").alias("size_min"),
         F.max("header_size").alias("size_max"),
         F.count(F.when(data, F.lit(1))).alias("n"),
+        F.count("place").alias("records"),
+        F.min("place").alias("first_record"),
         F.bool_and(F.when(data, text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull())).alias("all_int"),
         F.bool_and(F.when(data, text.rlike(DECIMAL_PATTERN))).alias("all_dec"),
         F.bool_and(F.when(data, text.isin(list(TRUE_WORDS + FALSE_WORDS)))).alias("all_bool"),
@@ -322,18 +336,30 @@ def column_types(records: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
         .when(F.col("all_bool"), "boolean")
         .otherwise("string")
     )
-    return stats.filter(F.col("name").isNotNull()).select(
+    return stats.select(
         F.col("name").alias("column_name"),
         (F.col("pos") + 1).cast("int").alias("position"),
         inferred.alias("inferred_type"),
         (F.col("name") == F.col("name_max")).alias("same_name"),
         (F.col("size_min") == F.col("size_max")).alias("same_width"),
+        "records",
+        "first_record",
     )
 
 
 def infer_schema(records: DataFrame, tokens=MISSING_TOKENS) -> T.StructType:
-    """Collect the inferred schema (one row per header column) to the driver."""
-    rows = sorted(column_types(records, tokens).collect(), key=lambda r: r.position)
+    """Collect the inferred schema (one row per header column) to the driver, and log how many records it rejects."""
+    statistics = _cell_statistics(records, tokens)
+    # Records can be of any length, but only the first surplus position matters.
+    width = F.max(F.when(F.col("column_name").isNotNull(), F.col("position"))).over(Window.partitionBy())
+    rows = statistics.withColumn("width", width).filter(F.col("position") <= F.col("width") + 1).collect()
+    for r in rows:
+        if r.column_name is None and r.position == r.width + 1:
+            log.warning(
+                "%d records have more cells than the header and are rejected; the first is in %s, line %d",
+                r.records, r.first_record.file_name, r.first_record.line_no,
+            )
+    rows = sorted((r for r in rows if r.column_name is not None), key=lambda r: r.position)
     if not rows:
         raise ValueError("no header record found: the input has no non-empty line")
     if not all(r.same_name and r.same_width for r in rows) or [r.position for r in rows] != list(
@@ -346,6 +372,17 @@ def infer_schema(records: DataFrame, tokens=MISSING_TOKENS) -> T.StructType:
     )
 
 
+def declared_schema(records: DataFrame, types: Sequence[T.DataType]) -> T.StructType:
+    """The header's column names with the given types, by position; reads only the headers."""
+    headers = records.filter("is_header").select("cells").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError("the files disagree on their header; read them separately" if headers else "no header record found")
+    names = column_names(headers[0].cells)
+    if len(types) != len(names):
+        raise ValueError(f"{len(types)} types are declared for the columns {names}")
+    return T.StructType([T.StructField(name, t) for name, t in zip(names, types)])
+
+
 def column_names(header: list[str]) -> list[str]:
     """Usable column names for a header, following Spark's CSV reader.
 
@@ -484,9 +521,12 @@ def open_csv(
     quoted: bool = True,
     glob: str = "*.csv",
     tokens=MISSING_TOKENS,
+    types: Sequence[T.DataType] | None = None,
 ) -> Iterator[CsvRead]:
     """Read the CSV files below ``path`` once for a job that uses them several times.
 
+    Types are inferred from all cells unless ``schema``, or ``types`` by position, declares them.
+
     The numbered lines are persisted, so the files are scanned once (line
     numbering reads the scan twice), and so are the records, which inference,
     typed rows and rejects all read.  Both are released on exit; blocks lost
@@ -497,7 +537,9 @@ def open_csv(
     lines = read_lines(spark, path, glob).persist(StorageLevel.MEMORY_AND_DISK)
     records = records_from_lines(lines, quoted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield CsvRead(records, schema if schema is not None else infer_schema(records, tokens), tuple(tokens))
+        if schema is None:
+            schema = declared_schema(records, types) if types is not None else infer_schema(records, tokens)
+        yield CsvRead(records, schema, tuple(tokens))
     finally:
         records.unpersist()
         lines.unpersist()

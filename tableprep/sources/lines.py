@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep import storage
@@ -58,6 +58,14 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], glob: str = "*.cs
     return number_lines(scan, root)
 
 
+def file_name(path: Column, root: str | None) -> Column:
+    """A file's path relative to ``root``, or the whole path if it lies elsewhere."""
+    if not root:
+        return path
+    prefix = root + "/"
+    return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def number_lines(scan: DataFrame, root: str | None = None) -> DataFrame:
     """Number the lines of a text scan carrying ``file_path``, ``split_start``, ``pos``, ``line``."""
     splits = scan.groupBy("file_path", "split_start").agg(
@@ -73,14 +81,7 @@ def number_lines(scan: DataFrame, root: str | None = None) -> DataFrame:
         F.coalesce(F.sum("split_lines").over(by_file), F.lit(0)).alias("lines_before"),
     )
     numbered = scan.join(offsets, ["file_path", "split_start"])
-    if root:
-        prefix = root + "/"
-        name = F.when(
-            F.startswith(F.col("file_path"), F.lit(prefix)),
-            F.substring(F.col("file_path"), len(prefix) + 1, 1 << 30),
-        ).otherwise(F.col("file_path"))
-    else:
-        name = F.col("file_path")
+    name = file_name(F.col("file_path"), root)
     line_no = F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1
     # A byte-order mark opening a file is an encoding marker, not text.
     line = F.when(line_no == 1, F.regexp_replace("line", "^\uFEFF", "")).otherwise(F.col("line"))

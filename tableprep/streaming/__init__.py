@@ -1,5 +1,6 @@
 """Structured Streaming ingestion of CSV landing folders."""
 
+from tableprep.streaming.current import current_table, merge_landing
 from tableprep.streaming.landing import ingest_landing, landed_table
 
-__all__ = ["ingest_landing", "landed_table"]
+__all__ = ["current_table", "ingest_landing", "landed_table", "merge_landing"]

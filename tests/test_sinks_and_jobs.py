@@ -171,13 +171,13 @@ def test_command_line(spark, workdir, capsys):
 
 
 def test_replayed_batch_replaces_its_own_rows(spark, workdir):
-    from tableprep.streaming.landing import _write_batch
+    from tableprep.streaming.landing import write_batch
 
     table = workdir + "/table"
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
-    _write_batch(rows, 0, table)
-    _write_batch(rows, 1, table)
-    _write_batch(rows, 1, table)
+    write_batch(rows, 0, table)
+    write_batch(rows, 1, table)
+    write_batch(rows, 1, table)
     assert landed_table(spark, table).count() == 4
 
 
