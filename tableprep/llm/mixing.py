@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from tableprep.llm.expressions import unit_hash, words
-from tableprep.llm.storage import table
+from tableprep.llm.storage import stored, table
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -92,5 +92,6 @@ def source_sizes(documents: DataFrame) -> DataFrame:
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that the mix takes from each document, and its source's size and target."""
     documents = table(spark, tables, "documents").select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"))
+    documents = stored(documents, "document-sizes")  # the texts are read once
     mix = mixed(documents, source_targets(source_sizes(documents)), F.col("doc_id"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("bigint").alias("taken"), "copies")
