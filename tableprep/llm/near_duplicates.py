@@ -23,7 +23,6 @@ A class is named by its smallest document id, or null if it has none.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +48,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES + WIDTH + 2, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Numbers handled at once when sketches are made.
 _BLOCK = 1 << 20
+#: Runs of a text that are aligned at once.
+_PIECE = 1 << 13
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -73,13 +74,19 @@ def _word_hashes(text: str) -> np.ndarray:
 
 
 def runs(text: str | None) -> np.ndarray:
-    """A hash for each run of words; later occurrences of a run have hashes of their own."""
+    """A hash for each run of words."""
     words = _word_hashes(text or "")
     width = min(WIDTH, len(words))
     if not width:
         return words
-    hashes = sum(words[i : len(words) - width + 1 + i] * _ODD[SKETCHES + i] for i in range(width))
-    hashes = _mixed(hashes)
+    return _mixed(sum(words[i : len(words) - width + 1 + i] * _ODD[SKETCHES + i] for i in range(width)))
+
+
+def numbered(hashes: np.ndarray) -> np.ndarray:
+    """The hashes of runs, with hashes of their own for later occurrences of a run."""
+    if not len(hashes):
+        return hashes
+    hashes = hashes.copy()
     order = np.argsort(hashes, kind="stable")
     ranked = hashes[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
@@ -92,7 +99,7 @@ def runs(text: str | None) -> np.ndarray:
 
 def sketch(text: str | None) -> np.ndarray:
     """For each order, a hash of the text's smallest runs in text order."""
-    hashes = runs(text)
+    hashes = numbered(runs(text))
     if not len(hashes):
         return np.array([], np.int64)
     picks = min(PICKS, len(hashes))
@@ -105,32 +112,61 @@ def sketch(text: str | None) -> np.ndarray:
     return _mixed(np.concatenate(found) + np.arange(SKETCHES, dtype=np.uint64)).view(np.int64)
 
 
-def alignment(one: str | None, other: str | None) -> float:
-    """Runs in common and in order, over all distinct runs of both texts.
+def _in_order(a: list[int], b: list[int], band: int) -> int:
+    """The length of the longest common subsequence whose places differ by ``band`` at most.
 
-    The band holds the shifts that texts of the wanted similarity can have; it
-    leaves out matches further off.
+    A bit for each place of ``a`` tells where the length does not grow, so that one
+    addition handles a place of ``b`` (Hyyrö's method).  ``a`` is taken in pieces;
+    what an addition carries over goes to the next piece.
     """
-    a, b = runs(one), runs(other)
+    length, before, carried = 0, 0, bytearray()
+    for start in range(0, len(a), _PIECE):
+        piece = a[start : start + _PIECE]
+        places: dict[int, int] = {}
+        for i, x in enumerate(piece):
+            places[x] = places.get(x, 0) | 1 << i
+        first = min(len(b), max(0, start - band))
+        carry = carried[first - before :]
+        carry.extend(bytes(max(0, min(len(b), start + len(piece) + band) - first - len(carry))))
+        flat = every = (1 << len(piece)) - 1
+        for j, over in enumerate(carry):
+            met = flat & places.get(b[first + j], 0)
+            if met or over:
+                added = flat + met + over
+                carry[j] = added >> len(piece)
+                flat = added & every | flat - met
+        length += len(piece) - flat.bit_count()
+        before, carried = first, carry
+    return length
+
+
+def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """``alignment`` of texts with these runs."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (len(a) + len(b)) * (1 - SIMILARITY) / (1 + SIMILARITY)
-    near = np.abs(at_a - at_b) <= band
-    path = at_b[near][np.argsort(at_a[near])]
-    if len(path) < 2 or (np.diff(path) > 0).all():
-        common = len(path)
-    else:  # the longest rising row of positions
-        tails: list[int] = []
-        for x in path.tolist():
-            k = bisect_left(tails, x)
-            tails[k : k + 1] = [x]
-        common = len(tails)
+    _, at_a, at_b = np.intersect1d(numbered(a), numbered(b), assume_unique=True, return_indices=True)
+    common = len(at_a)  # in any order, so at least as many as in order
+    if common >= SIMILARITY * (len(a) + len(b) - common) and (np.diff(at_b[np.argsort(at_a)]) < 0).any():
+        band = int((len(a) + len(b)) * (1 - SIMILARITY) / (1 + SIMILARITY)) + 1
+        short = min(len(a), len(b))
+        start = int(np.argmin(np.append(a[:short] == b[:short], False)))
+        end = int(np.argmin(np.append(a[::-1][: short - start] == b[::-1][: short - start], False)))
+        common = start + end + _in_order(a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist(), band)
     return common / (len(a) + len(b) - common)
 
 
+def alignment(one: str | None, other: str | None) -> float:
+    """Runs in common and in order, over all runs of both texts, those in common counted once.
+
+    Exact from ``SIMILARITY`` on.  Below, the result is below too: it is 0 if the
+    lengths differ too much, and can count runs out of order or leave out matches
+    that are further apart than in texts of the wanted similarity.
+    """
+    return _similarity(runs(one), runs(other))
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:

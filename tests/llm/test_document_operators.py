@@ -3,9 +3,11 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 import tiktoken
@@ -133,6 +135,41 @@ def test_near_copies_share_a_class(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 11, 12, 14, 16]
 
 
+def test_an_edit_in_repeated_lines_leaves_texts_alike(spark):
+    for length, times in ((12, 40), (20, 100)):
+        start, line = " ".join(f"word{i}" for i in range(500)), prose(length, 8)
+        text = "\n".join([start, *[line] * times])
+        edited = "\n".join([start, line.replace(line.split()[5], "other", 1), *[line] * (times - 1)])
+        assert near_duplicates.alignment(text, edited) > 0.98
+        rows = spark.createDataFrame([(1, text), (2, edited)], "doc_id long, text string")
+        assert {r.class_id for r in near_duplicates.classified(rows).collect()} == {1}
+
+
+def test_alignment_is_the_longest_common_subsequence(monkeypatch):
+    def longest(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = list(accumulate(range(1, len(b) + 1), lambda best, j: max(best, row[j], row[j - 1] + (x == b[j - 1])), initial=0))
+        return row[-1]
+
+    monkeypatch.setattr(near_duplicates, "_PIECE", 7)  # several pieces for short texts
+    rng = random.Random(1)
+    alike = 0
+    for _ in range(500):
+        one = [rng.choice("abc") for _ in range(rng.randint(5, 90))]
+        other = list(one)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(other))
+            other[at : at + rng.randint(0, 2)] = rng.choices("abcd", k=rng.randint(0, 2))
+            other = other or ["a"]
+        a, b = (near_duplicates.runs(" ".join(x)).tolist() for x in (one, other))
+        common = longest(a, b)
+        exact, found = common / (len(a) + len(b) - common), near_duplicates.alignment(" ".join(one), " ".join(other))
+        assert found == exact if exact >= near_duplicates.SIMILARITY else found < near_duplicates.SIMILARITY
+        alike += exact >= near_duplicates.SIMILARITY
+    assert 100 < alike < 450
+
+
 def test_moved_text_is_less_alike_than_edited_text(spark):
     text = prose(400, 6)
     words = text.split()
