@@ -5,16 +5,18 @@ occurrence.  Each of ``SKETCHES`` random orders picks the text's ``PICKS``
 smallest runs, puts them back in text order and hashes them together: texts
 that differ by few edits agree in some sketch, texts with the same words in
 another order do not.  Texts that agree in a sketch are aligned: the runs in
-common and in order, over all distinct runs of both, must reach ``SIMILARITY``.
+common and in order, over all runs of both, must reach ``SIMILARITY``.
 Texts linked in this way, also through others, form a class.
 
 Equal texts are one text for all of this, however many copies there are.  The
 texts that agree in a sketch form a bucket.  In a small bucket all pairs are
-aligned.  In a larger one each text is aligned with the most central one: that
-in most company over all sketches, from which the others usually stem.  Texts
-not linked to it are aligned with further central texts, then among
-themselves in the same way, until a round finds no new link.  A large group of
-near copies so costs a few alignments for each text, not one for each pair.
+aligned.  In a larger one each text is first aligned with the most central one:
+that in most company over all sketches, from which the others usually stem.
+Then all pairs that are not in one class yet are compared, in blocks of texts:
+the number of runs in common, in any order, rules most out, and the others are
+aligned.  Blocks within one class are left out, so a large group of near copies
+of one text costs one alignment for each; texts apart from it cost a
+comparison with each text of their buckets.
 
 A null text counts as empty; texts without words form a class only if equal.
 A text shorter than ``WIDTH`` words is one run.  Repeated rows are copies.
@@ -30,7 +32,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import window as W
 
 from tableprep.llm.storage import stored, table
 
@@ -40,8 +41,9 @@ SKETCHES = 24
 PICKS = 4
 #: Texts in a bucket that are all compared with each other.
 SMALL = 6
-#: Central texts of a large bucket that the texts not linked to the first are aligned with.
-CENTRAL = 8
+#: About how many texts, and bytes of text, a block of a large bucket holds.
+BLOCK_TEXTS = 512
+BLOCK_BYTES = 1 << 22
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -50,6 +52,8 @@ _ODD = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES + WIDTH + 2, np.ui
 _BLOCK = 1 << 20
 #: Runs of a text that are aligned at once.
 _PIECE = 1 << 13
+#: Runs that are counted at once for the texts of two blocks.
+_COUNTED = 1 << 12
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -167,6 +171,45 @@ def alignment(one: str | None, other: str | None) -> float:
     return _similarity(runs(one), runs(other))
 
 
+def _in_common(texts: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many runs each of the first texts has in common with each of the second, in any order.
+
+    texts: the numbered runs of each; first, second: places in that list.
+    """
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    _, run, copies = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    shared = copies > 1
+    kept = shared[run]
+    owner, run = owner[kept], (np.cumsum(shared) - 1)[run[kept]]
+    order = np.argsort(run, kind="stable")
+    owner, run = owner[order], run[order]
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(shared.sum()), _COUNTED):
+        part = slice(*np.searchsorted(run, [start, start + _COUNTED]))
+        has = np.zeros((len(texts), _COUNTED), np.float32)
+        has[owner[part], run[part] - start] = 1
+        common += has[first] @ has[second].T
+    return common
+
+
+def _links_of_blocks(rows: pa.Table) -> pa.Table:
+    """Links that join the classes of two blocks, or of one with itself, wherever texts are similar enough."""
+    node, label = (rows[name].to_numpy().copy() for name in ("node", "class"))
+    first, second = (np.flatnonzero(rows[name].to_numpy()) for name in ("in_one", "in_other"))
+    texts = [runs(t.as_py()) for t in rows["text"]]
+    length = np.array([len(t) for t in texts])
+    common = _in_common([numbered(t) for t in texts], first, second)
+    possible = common >= SIMILARITY * (length[first][:, None] + length[second] - common) - 1e-3
+    possible &= label[first][:, None] != label[second]
+    links = []
+    for i, j in zip(*(x.tolist() for x in np.nonzero(possible))):
+        a, b = first[i], second[j]
+        if label[a] != label[b] and _similarity(texts[a], texts[b]) >= SIMILARITY:
+            links.append(sorted((int(node[a]), int(node[b]))))
+            label[label == label[b]] = label[a]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
@@ -208,12 +251,11 @@ def _pairs_of_small(members: DataFrame) -> DataFrame:
     return buckets.select(F.inline(pairs))
 
 
-def _pairs_with_central(waiting: DataFrame, members: DataFrame, central: int) -> DataFrame:
-    """Each waiting text with the central ones of its bucket, unless they are in one class."""
-    rank = F.row_number().over(W.Window.partitionBy("bucket").orderBy(F.desc("company"), "node"))
-    chosen = members.withColumn("rank", rank).filter(F.col("rank") <= central)
-    chosen = chosen.select("bucket", F.col("node").alias("other"), F.col("class").alias("other_class"))
-    pairs = waiting.join(chosen, "bucket").filter("class != other_class")
+def _pairs_with_central(members: DataFrame) -> DataFrame:
+    """Each text of a large bucket with the most central one."""
+    large = members.filter(F.col("size") > SMALL)
+    central = large.groupBy("bucket").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("other"))
+    pairs = large.join(central, "bucket").filter("node != other")
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
 
 
@@ -224,6 +266,30 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return aligned.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
+def _links_between_classes(members: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join all classes with similar texts in a common large bucket."""
+    large = members.filter(F.col("size") > SMALL).select("bucket", "node").join(labels, "node", "left")
+    large = large.withColumn("class", F.coalesce("label", "node")).join(texts.select("node", "bytes"), "node")
+    mixed = large.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least != most")
+    large = stored(large.join(mixed, "bucket").select("bucket", "node", "class", "bytes"), "mixed-buckets")
+
+    # A class that fills blocks has its own; the others of a bucket share blocks, as class -1.
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES))
+    own = large.groupBy("bucket", "class").agg(blocks.alias("blocks")).select("bucket", "class", F.when(F.col("blocks") > 1, F.col("class")).otherwise(-1).alias("of"))
+    placed = large.join(own, ["bucket", "class"])
+    placed = placed.join(placed.groupBy("bucket", "of").agg(blocks.alias("blocks")), ["bucket", "of"])
+    placed = placed.withColumn("block", F.struct("of", F.pmod(F.xxhash64("node"), "blocks").alias("part")))
+    placed = stored(placed.select("bucket", "block", "node", "class"), "blocks")
+
+    one = placed.select("bucket", F.col("block").alias("one")).distinct()
+    other = one.withColumnRenamed("one", "other")
+    meetings = one.join(other, "bucket").filter("one <= other and (one.of != other.of or one.of = -1)")
+    meetings = meetings.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
+    rows = meetings.join(placed, ["bucket", "block"]).join(texts.select("node", "text"), "node")
+    rows = rows.select("bucket", "one", "other", "node", "class", "text", F.expr("block = one").alias("in_one"), F.expr("block = other").alias("in_other"))
+    return rows.groupBy("bucket", "one", "other").applyInArrow(_links_of_blocks, "a long, b long").distinct()
+
+
 def classified(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` (of the text) and ``class_id`` of each row of ``documents``; ``class`` tells classes apart."""
     rows = stored(documents.select("doc_id", _digest("text").alias("digest"), _sketches("text").alias("sketches")), "sketches")
@@ -237,29 +303,13 @@ def classified(documents: DataFrame) -> DataFrame:
 
     compared = members.select("node").distinct().join(distinct, "node").select("node", "digest")
     texts = documents.select(_digest("text").alias("digest"), "text").join(compared, "digest")
-    texts = stored(texts.groupBy("node").agg(F.first("text").alias("text")), "compared-texts")
-
-    large = members.filter(F.col("size") > SMALL).withColumn("class", F.col("node"))
-    pairs = _pairs_of_small(members).union(_pairs_with_central(large, large, 1))
-    tested = stored(pairs.distinct(), "pairs")
-    links = stored(_linked(tested, texts), "similar")
-    labels = components(links)
-    waiting, central_of = large, None
-    while True:
-        known = lambda df: df.drop("class").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node")).drop("label")
-        central_of = known(large if central_of is None else waiting)
-        first = central_of.groupBy("bucket").agg(F.max_by("class", F.struct("company", -F.col("node"))).alias("first"))
-        apart = stored(known(waiting).join(first, "bucket").filter("class != first"), "waiting")
-        waiting = apart.drop("first")
-        # Buckets around one class have much the same central texts, so a text meets those of one of them.
-        meeting = apart.groupBy("node", "class", "first").agg(F.min("bucket").alias("bucket"))
-        new = _pairs_with_central(meeting, central_of, CENTRAL).distinct().join(tested, ["a", "b"], "left_anti")
-        new = stored(new, "pairs")
-        found = stored(_linked(new, texts), "similar")
-        if found.isEmpty():
-            break
-        tested, links = tested.union(new), links.union(found)
-        labels = components(links)
+    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    texts = stored(texts.withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0))), "compared-texts")
+
+    pairs = _pairs_of_small(members).union(_pairs_with_central(members)).distinct()
+    links = stored(_linked(pairs, texts.select("node", "text")), "similar")
+    further = stored(_links_between_classes(members, components(links), texts), "similar")
+    labels = components(links.union(further))
 
     named = distinct.select("node", "digest", "first_id").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node"))
     names = named.groupBy("class").agg(F.min("first_id").alias("class_id"))

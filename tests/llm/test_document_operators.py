@@ -170,6 +170,24 @@ def test_alignment_is_the_longest_common_subsequence(monkeypatch):
     assert 100 < alike < 450
 
 
+def test_large_buckets_link_all_similar_texts(spark, monkeypatch):
+    # Form letters: one long common part, and parts of their own that only pairs share.
+    common = prose(300, 10)
+    changed = lambda text, at: " ".join([*text.split()[:at], "other", *text.split()[at + 1 :]])
+    letters = [common, *[changed(common, 10 * i) for i in range(20)]]
+    for i in range(40):
+        own = common + " " + prose(120, 100 + i)
+        letters += [own, changed(own, 400)]
+    ids = range(len(letters))
+    similar = {(i, j) for i in ids for j in ids if i < j and near_duplicates.alignment(letters[i], letters[j]) >= near_duplicates.SIMILARITY}
+    assert {(i, i + 1) for i in range(21, 101, 2)} == {(i, j) for i, j in similar if j > 20}
+    rows = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    for texts_in_block in (512, 8):
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", texts_in_block)
+        classes = {r.doc_id: r.class_id for r in near_duplicates.classified(rows).collect()}
+        assert classes == {i: 0 if i <= 20 else i - (i + 1) % 2 for i in ids}
+
+
 def test_moved_text_is_less_alike_than_edited_text(spark):
     text = prose(400, 6)
     words = text.split()
