@@ -182,6 +182,7 @@ def test_large_buckets_link_all_similar_texts(spark, monkeypatch):
     similar = {(i, j) for i in ids for j in ids if i < j and near_duplicates.alignment(letters[i], letters[j]) >= near_duplicates.SIMILARITY}
     assert {(i, i + 1) for i in range(21, 101, 2)} == {(i, j) for i, j in similar if j > 20}
     rows = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "_sketches", lambda text: F.array(F.lit(1).cast("long")))  # one bucket for all
     for texts_in_block in (512, 8):
         monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", texts_in_block)
         classes = {r.doc_id: r.class_id for r in near_duplicates.classified(rows).collect()}
