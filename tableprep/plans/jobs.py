@@ -22,9 +22,9 @@ from tableprep import storage
 from tableprep.operators.fill import fill_missing
 from tableprep.operators.filters import filter_equals
 from tableprep.operators.offset import skip_rows_in_file_order
-from tableprep.sinks.files import write_csv, write_parquet
-from tableprep.sinks.rewrite import recover_interrupted_swap, rewrite_csv_in_place
-from tableprep.sources.csv import CsvRead, open_csv, read_csv, records_from_lines
+from tableprep.sinks.files import write_csv, write_csv_file, write_parquet
+from tableprep.sinks.rewrite import recover_interrupted_swap, rewrite_csv_files, rewrite_csv_in_place
+from tableprep.sources.csv import CsvRead, header_names, open_csv, open_records, read_by_header, read_csv, records_from_lines
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ def clean_to_parquet(spark: SparkSession, src: str, dst: str, rejects: str | Non
 
 
 def clean_csv(spark: SparkSession, path: str, rejects: str | None = None) -> CsvRead:
-    """Rewrite the CSV folder at ``path`` in place with missing cells zero-filled."""
+    """Rewrite the CSV folder or file at ``path`` in place with missing cells zero-filled; a file stays a file."""
     recover_interrupted_swap(spark, path)
     _require(spark, path)
     return rewrite_csv_in_place(spark, path, fill_missing, rejects_path=_side(path, rejects))
@@ -138,13 +138,18 @@ def clean_and_filter(
     value: str = "Engineering",
     rejects: str | None = None,
 ) -> DataFrame:
-    """Zero-fill the CSV folder ``src`` in place, then export its matching rows to ``dst``.
+    """Zero-fill the CSV folder or file ``src`` in place, then export its matching rows to ``dst``.
 
     The column is checked before the input is touched.  Both outputs come from
     one parse; the export is written first, while the input is still in place.
-    Returns the export read back.
+    The export of a folder is a folder, that of a file is a file.  Returns the
+    export read back.
     """
     recover_interrupted_swap(spark, src)
+    if storage.is_file(spark, src):
+        schema = clean_files(spark, [src], dst, column, value, rejects or _side(src, None)).schema
+        print(dst)
+        return read_csv(spark, dst, schema).rows()
     with _open(spark, src) as read:
         _require_column(read, column)
         write_csv(filter_equals(fill_missing(read.rows()), column, value), dst)
@@ -153,6 +158,52 @@ def clean_and_filter(
     return read_csv(spark, dst, read.schema).rows()
 
 
+def clean_files(
+    spark: SparkSession,
+    files: Sequence[str],
+    extract: str,
+    column: str = "Department",
+    value: str = "Engineering",
+    rejects: str | None = None,
+    schema: T.StructType | None = None,
+) -> CsvRead:
+    """Zero-fill CSV files in place, each staying one file, and write the matching rows to one CSV file, ``extract``.
+
+    Nothing is changed if a file or its ``column`` is absent, or if ``extract``
+    is one of the files.  The extract is ordered by file name, then record; it
+    is written first.  Other files beside those named are not touched.
+    """
+    for path in files:
+        if not storage.exists(spark, path):
+            recover_interrupted_swap(spark, path)
+            _require(spark, path)
+    if storage.qualify(spark, extract) in {storage.qualify(spark, path) for path in files}:
+        raise ValueError(f"the extract {extract} is one of the files to clean")
+    with open_csv(spark, files, schema) as read:
+        having = header_names(read.records).filter(F.array_contains("names", column)).count()
+        if having < len(set(files)):
+            raise ValueError(f"{len(set(files)) - having} of the files have no column named exactly {column!r}")
+        rows = fill_missing(read.rows(with_source=True))
+        names = storage.file_numbers(spark, files).select("source_file", "path")
+        chosen = filter_equals(rows, column, value).join(names, "source_file").drop("source_file")
+        write_csv_file(chosen, extract, order_by=["path", "line_no"])
+        rewrite_csv_files(spark, files, fill_missing, rejects_path=_side(extract, rejects), source=read)
+    return read
+
+
+def merge_by_header(spark: SparkSession, src: str | Sequence[str], dst: str, rejects: str | None = None) -> CsvRead:
+    """Convert CSV files with different headers to one Parquet folder, matching columns by name.
+
+    See :func:`tableprep.sources.csv.read_by_header`.
+    """
+    _require(spark, src)
+    with open_records(spark, src) as records:
+        read = read_by_header(records)
+        write_parquet(read.rows(), dst)
+        read.write_rejects(_side(dst, rejects))
+    return read
+
+
 def export_by_value(
     spark: SparkSession,
     src: str,

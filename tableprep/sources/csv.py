@@ -99,14 +99,17 @@ def records_from_lines(
     quoted: bool = True,
     block_lines: int = DEFAULT_BLOCK_LINES,
     group_blocks: int = DEFAULT_GROUP_BLOCKS,
+    keep_going: bool = False,
 ) -> DataFrame:
     """Assemble CSV records from numbered lines.
 
     Returns ``file_name``, ``line_no`` (first physical line of the record),
     ``is_header`` and ``cells`` (array of cell texts with quoting removed).
+    With ``keep_going`` a file that ends inside a quoted cell is no error: it
+    has one row, with the line where that record starts and null ``cells``.
     """
     lines = lines.select("file_name", "line_no", "line")
-    records = _quoted_records(lines, block_lines, group_blocks) if quoted else _plain_records(lines)
+    records = _quoted_records(lines, block_lines, group_blocks, keep_going) if quoted else _plain_records(lines)
     record = F.col("record")
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_QUOTED_CELL), F.lit(1))
     # Most records hold no quote at all: split them at every comma and skip
@@ -132,7 +135,7 @@ def _plain_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int) -> DataFrame:
+def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int, keep_going: bool) -> DataFrame:
     block = F.floor((F.col("line_no") - 1) / F.lit(block_lines))
     blocks = (
         lines.filter(F.col("file_name").isNotNull() & F.col("line_no").isNotNull() & F.col("line").isNotNull())
@@ -140,7 +143,9 @@ def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int) -> Da
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
     )
     # Both sides stay partitioned by block: a broadcast of small inputs would leave all texts to few tasks.
-    blocks = blocks.join(_entries(_effects(blocks), group_blocks).hint("shuffle_hash"), ["file_name", "blk"])
+    blocks = blocks.join(_entries(_effects(blocks), group_blocks, keep_going).hint("shuffle_hash"), ["file_name", "blk"])
+    unclosed = blocks.filter("unclosed_at is not null").groupBy("file_name").agg(F.min("unclosed_at").alias("line_no"))
+    blocks = blocks.filter("unclosed_at is null") if keep_going else blocks
     entered, left = F.col("entered_open"), F.col("left_open")
 
     # Each piece is one record, or the part of one that reaches over the block's start or end.
@@ -188,9 +193,12 @@ def _quoted_records(lines: DataFrame, block_lines: int, group_blocks: int) -> Da
             F.array_join(F.sort_array(F.collect_list(F.struct("blk", "part")))["part"], "\n").alias("record"),
         )
     )
-    return whole.unionByName(across).select(
+    records = whole.unionByName(across).select(
         "file_name", "line_no", (F.col("line_no") == F.col("header_line")).alias("is_header"), "record"
     )
+    if not keep_going:
+        return records
+    return records.union(unclosed.select("file_name", "line_no", F.lit(False), F.lit(None).cast("string")))
 
 
 def _line_feeds(text: Column) -> Column:
@@ -224,7 +232,7 @@ def _effects(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _entries(blocks: DataFrame, group_blocks: int) -> DataFrame:
+def _entries(blocks: DataFrame, group_blocks: int, keep_going: bool) -> DataFrame:
     """Whether each block is entered and left inside quotes, and where the record open at its start began.
 
     The effects of blocks combine in order, first within groups of
@@ -243,7 +251,8 @@ def _entries(blocks: DataFrame, group_blocks: int) -> DataFrame:
         "grp",
         F.coalesce("before_out_open", F.lit(False)).alias("group_open"),
         F.col("before_out_start").alias("group_start"),
-        F.when(end["all_out_open"], F.raise_error(unclosed)).otherwise(F.min("first_text").over(whole)).alias("header_line"),
+        F.when(F.lit(not keep_going) & end["all_out_open"], F.raise_error(unclosed)).otherwise(F.min("first_text").over(whole)).alias("header_line"),
+        F.when(end["all_out_open"], end["all_out_start"]).alias("unclosed_at"),
     )
     blocks = blocks.join(groups, ["file_name", "grp"])
 
@@ -257,6 +266,7 @@ def _entries(blocks: DataFrame, group_blocks: int) -> DataFrame:
         given("all_out_open", "all_in_open").alias("left_open"),
         F.coalesce(given("before_out_start", "before_in_start"), "group_start").alias("opened_at"),
         "header_line",
+        "unclosed_at",
     )
 
 
@@ -462,6 +472,75 @@ def rejected_records(records: DataFrame, width: int) -> DataFrame:
     return rejected.select("file_name", "line_no", F.size("cells").cast("int").alias("cell_count"), "cells")
 
 
+def header_names(records: DataFrame) -> DataFrame:
+    """``file_name`` and the column ``names`` of each file, made usable like :func:`column_names` does."""
+    same = lambda name: F.size(F.filter("cells", lambda other: F.lower(other) == F.lower(name)))
+    usable = lambda name, i: F.when(F.trim(name) == "", F.concat(F.lit("_c"), i)).when(same(name) > 1, F.concat(name, i)).otherwise(name)
+    return records.filter("is_header").select("file_name", F.transform("cells", usable).alias("names"))
+
+
+def joint_columns(records: DataFrame) -> list[str]:
+    """All column names of the files' headers, each where the first file (by name) that has it places it.
+
+    Names that differ only in case are an error, as a table cannot hold both.
+    """
+    names = header_names(records).select("file_name", F.posexplode("names").alias("place", "name"))
+    first = names.groupBy("name").agg(F.min(F.struct("file_name", "place")).alias("first")).orderBy("first")
+    found = [r["name"] for r in first.collect()]
+    folded = {name.lower(): name for name in found}
+    for name in found:
+        if folded[name.lower()] != name:
+            raise ValueError(f"the columns {name!r} and {folded[name.lower()]!r} differ only in case")
+    return found
+
+
+def read_by_header(records: DataFrame, schema: T.StructType | None = None, tokens=MISSING_TOKENS) -> CsvRead:
+    """Read files whose headers order, lack or add columns differently: a cell belongs to the column of exactly its name.
+
+    A column that a file lacks is null in its rows.  Without ``schema`` the
+    columns are those of all files, with types inferred from all cells; with
+    one, other columns are left out.  Records with more cells than their own
+    file's header are rejected.
+    """
+    columns = schema.names if schema else joint_columns(records)
+    if not columns:
+        raise ValueError("no header record found: the input has no non-empty line")
+    at = F.array(*[F.array_position("names", name).cast("int") for name in columns])
+    headers = header_names(records).select("file_name", F.size("names").alias("width"), at.alias("places"))
+    placed = records.filter(~F.col("is_header") & F.col("cells").isNotNull()).join(headers, "file_name")
+    cells = F.transform("places", lambda place: F.when(place > 0, F.try_element_at("cells", place)))
+    accepted = placed.filter(F.size("cells") <= F.col("width")).select("file_name", "line_no", "is_header", cells.alias("cells"))
+    surplus = placed.filter(F.size("cells") > F.col("width")).select("file_name", "line_no", F.size("cells").cast("int").alias("cell_count"), "cells")
+    return CsvRead(accepted, schema or inferred_types(accepted, columns, tokens), tuple(tokens), surplus)
+
+
+def inferred_types(records: DataFrame, columns: Sequence[str], tokens=MISSING_TOKENS) -> T.StructType:
+    """The types of known columns, by the rules of :func:`column_types`, in one row of flags."""
+    flags = []
+    for i in range(len(columns)):
+        text = F.trim(missing_to_null(F.get("cells", F.lit(i)), tokens))
+        flags += [
+            F.bool_and(text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()).alias(f"bigint{i}"),
+            F.bool_and(text.rlike(DECIMAL_PATTERN)).alias(f"double{i}"),
+            F.bool_and(text.isin(list(TRUE_WORDS + FALSE_WORDS))).alias(f"boolean{i}"),
+        ]
+    row = records.agg(*flags).first()
+    kind = lambda i: "double" if row[f"double{i}"] is None else next((k for k in ("bigint", "double", "boolean") if row[f"{k}{i}"]), "string")
+    return T.StructType([T.StructField(name, _TYPES[kind(i)]) for i, name in enumerate(columns)])
+
+
+def numbered_records(rows: DataFrame) -> DataFrame:
+    """Add ``record_no``, from 1 in each ``source_file``, to rows with ``line_no``; no task numbers a whole large file."""
+    part = F.floor(F.col("line_no") / 65536)
+    rows = rows.withColumn("part", part)
+    before = Window.partitionBy("source_file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("source_file", "part").count()
+    counts = counts.select("source_file", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("source_file", "part").orderBy("line_no"))
+    rows = rows.withColumn("record_no", within).join(counts, ["source_file", "part"])
+    return rows.withColumn("record_no", F.col("before") + F.col("record_no")).drop("part", "before")
+
+
 @dataclass(frozen=True)
 class CsvRead:
     """A parsed CSV input: its records and the schema that types them."""
@@ -469,15 +548,17 @@ class CsvRead:
     records: DataFrame
     schema: T.StructType
     tokens: tuple = MISSING_TOKENS
+    #: The rejected records with their ``cells``, where ``records`` holds none.
+    rejected: DataFrame | None = None
 
     def rows(self, with_source: bool = False) -> DataFrame:
         return typed_rows(self.records, self.schema, with_source, self.tokens)
 
     def rejects(self) -> DataFrame:
-        return rejected_rows(self.records, len(self.schema.fields))
+        return self.rejected_records().drop("cells")
 
     def rejected_records(self) -> DataFrame:
-        return rejected_records(self.records, len(self.schema.fields))
+        return rejected_records(self.records, len(self.schema.fields)) if self.rejected is None else self.rejected
 
     def write_rejects(self, path: str) -> None:
         """Add the rejected records, with the time, to the Parquet folder ``path``; earlier ones stay."""
@@ -513,33 +594,37 @@ def read_csv(
     return parse_csv_lines(read_lines(spark, path, glob), schema, quoted, tokens)
 
 
+@contextmanager
+def open_records(spark, path: str | Sequence[str], quoted: bool = True, glob: str = "*.csv") -> Iterator[DataFrame]:
+    """The records of the CSV files below ``path``, for a job that uses them several times.
+
+    They are kept on the executors until the job ends, so that inference, typed
+    rows and rejects share one parse; those lost with an executor are read again.
+    """
+    from tableprep.sources.lines import read_lines
+
+    records = records_from_lines(read_lines(spark, path, glob), quoted).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield records
+    finally:
+        records.unpersist()
+
+
 @contextmanager
 def open_csv(
     spark,
-    path: str,
+    path: str | Sequence[str],
     schema: T.StructType | None = None,
     quoted: bool = True,
     glob: str = "*.csv",
     tokens=MISSING_TOKENS,
     types: Sequence[T.DataType] | None = None,
 ) -> Iterator[CsvRead]:
-    """Read the CSV files below ``path`` once for a job that uses them several times.
+    """Read the CSV files below ``path`` once for a job that uses them several times, see :func:`open_records`.
 
     Types are inferred from all cells unless ``schema``, or ``types`` by position, declares them.
-
-    The numbered lines are persisted, so the files are scanned once (line
-    numbering reads the scan twice), and so are the records, which inference,
-    typed rows and rejects all read.  Both are released on exit; blocks lost
-    with an executor are recomputed from the files.
     """
-    from tableprep.sources.lines import read_lines
-
-    lines = read_lines(spark, path, glob).persist(StorageLevel.MEMORY_AND_DISK)
-    records = records_from_lines(lines, quoted).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with open_records(spark, path, quoted, glob) as records:
         if schema is None:
             schema = declared_schema(records, types) if types is not None else infer_schema(records, tokens)
         yield CsvRead(records, schema, tuple(tokens))
-    finally:
-        records.unpersist()
-        lines.unpersist()

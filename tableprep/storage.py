@@ -6,9 +6,12 @@ and local disks alike, exactly as Spark's readers and writers see them.
 
 from __future__ import annotations
 
+import tempfile
+import time
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -50,6 +53,20 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def run_name() -> str:
+    """A name for a run; later runs sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def replace(spark: SparkSession, new: str, path: str, run: str | None = None) -> None:
+    """Move ``new`` to ``path``; what is there stays as ``PATH.backup-RUN`` until that is done."""
+    backup = f"{path}.backup-{run or run_name()}"
+    if exists(spark, path):
+        rename(spark, path, backup)
+    rename(spark, new, path)
+    delete_own(spark, backup)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging copies, backups)."""
     fs, hpath = _path(spark, path)
@@ -74,11 +91,35 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _path(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     fs, hpath = _path(spark, path)
     fs.setTimes(hpath, int(millis), -1)
 
 
+def file_numbers(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``source_file``, as a scan names it, ``path``, as given, and ``file``, the place in the list, of each file."""
+    rows = [(qualify(spark, path), path, number) for number, path in enumerate(files)]
+    return spark.createDataFrame(rows, "source_file string, path string, file int")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -94,5 +135,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint folder and read back, for results that later steps read more than once.
+
+    A lost executor costs nothing of it.  A local session without such a folder gets a temporary one.
+    """
+    spark = df.sparkSession
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir() and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="work-tables-"))
+    path = f"{checkpoint_root(spark)}/{unique_name(name)}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"

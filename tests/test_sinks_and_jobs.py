@@ -238,3 +238,95 @@ def test_named_file_is_read_whatever_its_extension(spark, workdir):
     root = write_files(workdir, {"a folder/staff.txt": "id,name\n1,Ada\n"})
     read = read_csv(spark, root + "/a folder/staff.txt")
     assert [tuple(r) for r in read.rows(with_source=True).collect()] == [("staff.txt", 2, 1, "Ada")]
+
+
+def test_rewritten_folder_keeps_what_was_not_read(spark, workdir):
+    others = {"in/_late.csv": "id\n7\n", "in/.keep.txt": "", "in/_old/x.csv": "id\n8\n", "in/sub/notes.txt": "a note", "in/y.CSV": "id\n9\n"}
+    src = write_files(workdir, {"in/a.csv": "id,name\n1,\n", "in/sub/b.csv": "id,name\n2,Bo\n"} | others) + "/in"
+    rewritten = rewrite_csv_in_place(spark, src, lambda rows: rows.withColumn("id", F.col("id") * 10))
+    assert _sorted(rewritten.rows().collect()) == [(10, None), (20, "Bo")]
+    assert {name: open(f"{workdir}/{name}").read() for name in others} == others
+    assert not os.path.exists(src + "/_replaced_files") and not os.path.exists(src + "/a.csv")
+
+
+def test_unread_files_survive_a_stop_while_they_are_moved(spark, workdir):
+    write_files(workdir, {"in/part-0.csv": "id\n1\n", "in/_replaced_files": "a.csv", "in.backup-1/a.csv": "id\n5\n", "in.backup-1/_late.csv": "id\n7\n"})
+    recover_interrupted_swap(spark, workdir + "/in")
+    assert sorted(f for f in os.listdir(workdir + "/in") if not f.endswith(".crc")) == ["_late.csv", "part-0.csv"]
+
+
+@pytest.mark.parametrize("name", ["staff.csv", "staff list.txt"])
+def test_single_file_stays_a_file(spark, workdir, name):
+    path = write_files(workdir, {name: HEADER + '2,"B, Jr.",NA,Engineering,\n\n1,"C\nD",Fox,Engineering,5\n3,Al,Ray,HR,5\n'}) + "/" + name
+    result = jobs.clean_and_filter(spark, path, workdir + "/engineers.csv")
+    assert result.count() == 2
+    cleaned = HEADER + '2,"B, Jr.",0,Engineering,0\n1,"C\nD",Fox,Engineering,5\n'
+    assert open(path).read() == cleaned + "3,Al,Ray,HR,5\n"
+    assert open(workdir + "/engineers.csv").read() == cleaned
+    jobs.clean_csv(spark, path)
+    assert open(path).read() == cleaned + "3,Al,Ray,HR,5\n"
+    left = [f for f in os.listdir(workdir) if not f.endswith((".crc", ".rejects"))]
+    assert sorted(left) == sorted([name, "engineers.csv"])
+
+
+def test_named_files_are_cleaned_together(spark, workdir):
+    names = ["b.csv", "a.csv", "none.csv"]
+    write_files(workdir, {"b.csv": "id,Department\n1,Engineering\n2,\n", "a.csv": "id,Department\n,Engineering\n4,x,y\n", "none.csv": "id,Department\n", "other.csv": "id,Department\n,\n"})
+    files = [f"{workdir}/{name}" for name in names]
+    for _ in range(2):
+        jobs.clean_files(spark, files, workdir + "/out.txt")
+        found = [open(f).read() for f in files + [workdir + "/other.csv", workdir + "/out.txt"]]
+        assert found == [
+            "id,Department\n1,Engineering\n2,0\n", "id,Department\n0,Engineering\n", "id,Department\n", "id,Department\n,\n",
+            "id,Department\n0,Engineering\n1,Engineering\n",
+        ]
+    assert [r.cells for r in spark.read.parquet(workdir + "/out.txt.rejects").collect()] == [["4", "x", "y"]]
+    for bad in (dict(files=files, extract=files[1]), dict(files=files, extract=workdir + "/o", column="department"), dict(files=[workdir + "/absent.csv"], extract=workdir + "/o")):
+        with pytest.raises((ValueError, FileNotFoundError)):
+            jobs.clean_files(spark, **bad)
+    assert found[:4] == [open(f).read() for f in files + [workdir + "/other.csv"]]
+
+
+def test_stopped_file_swap_is_restored(spark, workdir):
+    write_files(workdir, {"a.csv.backup-1": "id,v\n1,\n"})
+    jobs.clean_csv(spark, workdir + "/a.csv")
+    assert open(workdir + "/a.csv").read() == "id,v\n1,0.0\n"
+
+
+def test_extract_inside_the_source_is_refused(spark, workdir):
+    src = write_files(workdir + "/in", LANDING)
+    with pytest.raises(ValueError, match="overlaps"):
+        jobs.clean_and_filter(spark, src, src + "/engineers")
+    assert read_csv(spark, src).rows().filter("LastName is null").count() == 2
+
+
+def test_files_are_merged_by_header(spark, workdir):
+    files = {
+        "a.csv": "id,name,pay\n1,Ann,5\n2,Bo\n3,Cy,6,extra\n",
+        "b.csv": "pay,id,site\n7.5,4,NA\n,5,North\n",
+        "c.csv": "name,id\nDee,6\n",
+        "d.csv": "",
+    }
+    src = write_files(workdir + "/in", files)
+    jobs.merge_by_header(spark, src, workdir + "/out")
+    found = spark.read.parquet(workdir + "/out")
+    assert found.dtypes == [("id", "bigint"), ("name", "string"), ("pay", "double"), ("site", "string")]
+    rows = [(1, "Ann", 5.0, None), (2, "Bo", None, None), (4, None, 7.5, None), (5, None, None, "North"), (6, "Dee", None, None)]
+    assert _sorted(found.collect()) == _sorted(rows)
+    assert [r.cells for r in spark.read.parquet(workdir + "/out.rejects").collect()] == [["3", "Cy", "6", "extra"]]
+    write_files(src, {"e.csv": "NAME\nFay\n"})
+    with pytest.raises(ValueError, match="differ only in case"):
+        jobs.merge_by_header(spark, src, workdir + "/out")
+
+
+def test_landing_goes_on_past_a_broken_file_and_matches_columns_by_name(spark, workdir):
+    landing, table, check = workdir + "/landing", workdir + "/table", workdir + "/checkpoint"
+    write_files(landing, {
+        "good.csv": HEADER + "1,Ann,Lee,HR,1\n",
+        "broken.csv": HEADER + '2,"Bo,Ray,HR,2\n3,Cy,Fox,HR,3\n',
+        "swapped.csv": "LastName,FirstName,EmployeeID\nGil,Eve,4\n",
+    })
+    ingest_landing(spark, landing, table, check, STAFF_SCHEMA).awaitTermination()
+    rows = {r.EmployeeID: tuple(r) for r in landed_table(spark, table).collect()}
+    assert rows == {1: ("good.csv", 2, 1, "Ann", "Lee", "HR", 1.0), 4: ("swapped.csv", 2, 4, "Eve", "Gil", None, None)}
+    assert [(r.file_name, r.unclosed_line) for r in spark.read.parquet(table + ".unreadable").collect()] == [("broken.csv", 2)]

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from tableprep.plans import quality, tables
+from tableprep.plans import pay, quality, tables
 from tableprep.plans.sql import load
 
 CASES = [
@@ -42,6 +42,7 @@ CASES = [
     (tables.staff_full_departments, "staff_full_departments"),
     (tables.weight_on_height, "weight_on_height"),
     (quality.staff_fill_report, "staff_fill_report"),
+    (pay.department_pay_report, "department_pay_report"),
 ]
 
 
