@@ -4,19 +4,22 @@ Texts are cut into runs of ``WIDTH`` words, and repeated runs are numbered by
 occurrence.  Each of ``SKETCHES`` random orders picks the text's ``PICKS``
 smallest runs, puts them back in text order and hashes them together: texts
 that differ by few edits agree in some sketch, texts with the same words in
-another order do not.  Texts that agree in a sketch are aligned: the runs in
-common and in order, over all runs of both, must reach ``SIMILARITY``.
-Texts linked in this way, also through others, form a class.
+another order do not.  Texts that agree in a sketch are aligned word by word:
+the words in common and in order, over the words of the longer text, must reach
+``SIMILARITY``.  Texts linked in this way, also through others, form a class.
+
+With every tenth word changed, two texts agree in some sketch in 99 of 100
+cases; nearer the limit, with every fifth word changed, in 6 of 10.
 
 Equal texts are one text for all of this, however many copies there are.  The
 texts that agree in a sketch form a bucket.  In a small bucket all pairs are
 aligned.  In a larger one each text is first aligned with the most central one:
 that in most company over all sketches, from which the others usually stem.
-Then all pairs that are not in one class yet are compared, in blocks of texts:
-the number of runs in common, in any order, rules most out, and the others are
-aligned.  Blocks within one class are left out, so a large group of near copies
-of one text costs one alignment for each; texts apart from it cost a
-comparison with each text of their buckets.
+Then all pairs that are not in one class yet are compared, in blocks of texts
+of similar length: the number of words in common, in any order, rules most out,
+and the others are aligned.  Blocks within one class are left out, so a large
+group of near copies of one text costs one alignment for each; texts apart from
+it cost a comparison with each text of similar length in their buckets.
 
 A null text counts as empty; texts without words form a class only if equal.
 A text shorter than ``WIDTH`` words is one run.  Repeated rows are copies.
@@ -25,6 +28,7 @@ A class is named by its smallest document id, or null if it has none.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,12 +37,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableprep.llm.expressions import words
 from tableprep.llm.storage import stored, table
 
 WIDTH = 5
 SIMILARITY = 0.8
 SKETCHES = 24
-PICKS = 4
+PICKS = 2
 #: Texts in a bucket that are all compared with each other.
 SMALL = 6
 #: About how many texts, and bytes of text, a block of a large bucket holds.
@@ -50,9 +55,9 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES + WIDTH + 2, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Numbers handled at once when sketches are made.
 _BLOCK = 1 << 20
-#: Runs of a text that are aligned at once.
+#: Words of a text that are aligned at once.
 _PIECE = 1 << 13
-#: Runs that are counted at once for the texts of two blocks.
+#: Words that are counted at once for the texts of two blocks.
 _COUNTED = 1 << 12
 
 
@@ -61,7 +66,9 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _word_hashes(text: str) -> np.ndarray:
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash for each word."""
+    text = text or ""
     data = np.frombuffer(text.encode(), np.uint8)
     space = _SPACE[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
@@ -79,7 +86,7 @@ def _word_hashes(text: str) -> np.ndarray:
 
 def runs(text: str | None) -> np.ndarray:
     """A hash for each run of words."""
-    words = _word_hashes(text or "")
+    words = word_hashes(text)
     width = min(WIDTH, len(words))
     if not width:
         return words
@@ -87,7 +94,7 @@ def runs(text: str | None) -> np.ndarray:
 
 
 def numbered(hashes: np.ndarray) -> np.ndarray:
-    """The hashes of runs, with hashes of their own for later occurrences of a run."""
+    """The hashes of runs or words, with hashes of their own for later occurrences of one."""
     if not len(hashes):
         return hashes
     hashes = hashes.copy()
@@ -145,49 +152,49 @@ def _in_order(a: list[int], b: list[int], band: int) -> int:
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """``alignment`` of texts with these runs."""
+    """``alignment`` of texts with these words."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+    short, long = sorted((len(a), len(b)))
+    if short < SIMILARITY * long:
         return 0.0
     _, at_a, at_b = np.intersect1d(numbered(a), numbered(b), assume_unique=True, return_indices=True)
     common = len(at_a)  # in any order, so at least as many as in order
-    if common >= SIMILARITY * (len(a) + len(b) - common) and (np.diff(at_b[np.argsort(at_a)]) < 0).any():
-        band = int((len(a) + len(b)) * (1 - SIMILARITY) / (1 + SIMILARITY)) + 1
-        short = min(len(a), len(b))
+    if common >= SIMILARITY * long and (np.diff(at_b[np.argsort(at_a)]) < 0).any():
+        band = int(long * (1 - SIMILARITY)) + 1
         start = int(np.argmin(np.append(a[:short] == b[:short], False)))
         end = int(np.argmin(np.append(a[::-1][: short - start] == b[::-1][: short - start], False)))
         common = start + end + _in_order(a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist(), band)
-    return common / (len(a) + len(b) - common)
+    return common / long
 
 
 def alignment(one: str | None, other: str | None) -> float:
-    """Runs in common and in order, over all runs of both texts, those in common counted once.
+    """Words in common and in order, over the words of the longer text.
 
     Exact from ``SIMILARITY`` on.  Below, the result is below too: it is 0 if the
-    lengths differ too much, and can count runs out of order or leave out matches
+    lengths differ too much, and can count words out of order or leave out matches
     that are further apart than in texts of the wanted similarity.
     """
-    return _similarity(runs(one), runs(other))
+    return _similarity(word_hashes(one), word_hashes(other))
 
 
 def _in_common(texts: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """How many runs each of the first texts has in common with each of the second, in any order.
+    """How many words each of the first texts has in common with each of the second, in any order.
 
-    texts: the numbered runs of each; first, second: places in that list.
+    texts: the numbered words of each; first, second: places in that list.
     """
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    _, run, copies = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    _, word, copies = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     shared = copies > 1
-    kept = shared[run]
-    owner, run = owner[kept], (np.cumsum(shared) - 1)[run[kept]]
-    order = np.argsort(run, kind="stable")
-    owner, run = owner[order], run[order]
+    kept = shared[word]
+    owner, word = owner[kept], (np.cumsum(shared) - 1)[word[kept]]
+    order = np.argsort(word, kind="stable")
+    owner, word = owner[order], word[order]
     common = np.zeros((len(first), len(second)), np.float32)
     for start in range(0, int(shared.sum()), _COUNTED):
-        part = slice(*np.searchsorted(run, [start, start + _COUNTED]))
+        part = slice(*np.searchsorted(word, [start, start + _COUNTED]))
         has = np.zeros((len(texts), _COUNTED), np.float32)
-        has[owner[part], run[part] - start] = 1
+        has[owner[part], word[part] - start] = 1
         common += has[first] @ has[second].T
     return common
 
@@ -196,10 +203,10 @@ def _links_of_blocks(rows: pa.Table) -> pa.Table:
     """Links that join the classes of two blocks, or of one with itself, wherever texts are similar enough."""
     node, label = (rows[name].to_numpy().copy() for name in ("node", "class"))
     first, second = (np.flatnonzero(rows[name].to_numpy()) for name in ("in_one", "in_other"))
-    texts = [runs(t.as_py()) for t in rows["text"]]
+    texts = [word_hashes(t.as_py()) for t in rows["text"]]
     length = np.array([len(t) for t in texts])
     common = _in_common([numbered(t) for t in texts], first, second)
-    possible = common >= SIMILARITY * (length[first][:, None] + length[second] - common) - 1e-3
+    possible = common >= SIMILARITY * np.maximum(length[first][:, None], length[second]) - 1e-3
     possible &= label[first][:, None] != label[second]
     links = []
     for i, j in zip(*(x.tolist() for x in np.nonzero(possible))):
@@ -269,21 +276,23 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _links_between_classes(members: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that join all classes with similar texts in a common large bucket."""
     large = members.filter(F.col("size") > SMALL).select("bucket", "node").join(labels, "node", "left")
-    large = large.withColumn("class", F.coalesce("label", "node")).join(texts.select("node", "bytes"), "node")
+    large = large.withColumn("class", F.coalesce("label", "node")).join(texts.select("node", "bytes", "level"), "node")
     mixed = large.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least != most")
-    large = stored(large.join(mixed, "bucket").select("bucket", "node", "class", "bytes"), "mixed-buckets")
+    large = stored(large.join(mixed, "bucket").select("bucket", "node", "class", "bytes", "level"), "mixed-buckets")
 
-    # A class that fills blocks has its own; the others of a bucket share blocks, as class -1.
+    # Texts of similar enough length are of one level, or of neighbouring ones.  At each level a class
+    # that fills blocks has its own; the others of a bucket share blocks, as class -1.
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES))
-    own = large.groupBy("bucket", "class").agg(blocks.alias("blocks")).select("bucket", "class", F.when(F.col("blocks") > 1, F.col("class")).otherwise(-1).alias("of"))
-    placed = large.join(own, ["bucket", "class"])
-    placed = placed.join(placed.groupBy("bucket", "of").agg(blocks.alias("blocks")), ["bucket", "of"])
-    placed = placed.withColumn("block", F.struct("of", F.pmod(F.xxhash64("node"), "blocks").alias("part")))
+    own = large.groupBy("bucket", "level", "class").agg(blocks.alias("blocks"))
+    own = own.select("bucket", "level", "class", F.when(F.col("blocks") > 1, F.col("class")).otherwise(-1).alias("of"))
+    placed = large.join(own, ["bucket", "level", "class"])
+    placed = placed.join(placed.groupBy("bucket", "level", "of").agg(blocks.alias("blocks")), ["bucket", "level", "of"])
+    placed = placed.withColumn("block", F.struct("level", "of", F.pmod(F.xxhash64("node"), "blocks").alias("part")))
     placed = stored(placed.select("bucket", "block", "node", "class"), "blocks")
 
     one = placed.select("bucket", F.col("block").alias("one")).distinct()
     other = one.withColumnRenamed("one", "other")
-    meetings = one.join(other, "bucket").filter("one <= other and (one.of != other.of or one.of = -1)")
+    meetings = one.join(other, "bucket").filter("one <= other and other.level - one.level <= 1 and (one.of != other.of or one.of = -1)")
     meetings = meetings.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
     rows = meetings.join(placed, ["bucket", "block"]).join(texts.select("node", "text"), "node")
     rows = rows.select("bucket", "one", "other", "node", "class", "text", F.expr("block = one").alias("in_one"), F.expr("block = other").alias("in_other"))
@@ -304,7 +313,8 @@ def classified(documents: DataFrame) -> DataFrame:
     compared = members.select("node").distinct().join(distinct, "node").select("node", "digest")
     texts = documents.select(_digest("text").alias("digest"), "text").join(compared, "digest")
     texts = texts.groupBy("node").agg(F.first("text").alias("text"))
-    texts = stored(texts.withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0))), "compared-texts")
+    level = F.floor(F.log(F.greatest(F.size(words(F.col("text"))), F.lit(1)).cast("double")) / -math.log(SIMILARITY))
+    texts = stored(texts.select("*", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"), level.alias("level")), "compared-texts")
 
     pairs = _pairs_of_small(members).union(_pairs_with_central(members)).distinct()
     links = stored(_linked(pairs, texts.select("node", "text")), "similar")

@@ -158,18 +158,32 @@ def test_alignment_is_the_longest_common_subsequence(monkeypatch):
     for _ in range(500):
         one = [rng.choice("abc") for _ in range(rng.randint(5, 90))]
         other = list(one)
-        for _ in range(rng.randint(0, 3)):
+        for _ in range(rng.randint(0, 20)):
             at = rng.randrange(len(other))
             other[at : at + rng.randint(0, 2)] = rng.choices("abcd", k=rng.randint(0, 2))
             other = other or ["a"]
-        a, b = (near_duplicates.runs(" ".join(x)).tolist() for x in (one, other))
-        common = longest(a, b)
-        exact, found = common / (len(a) + len(b) - common), near_duplicates.alignment(" ".join(one), " ".join(other))
+        common = longest(one, other)
+        exact, found = common / max(len(one), len(other)), near_duplicates.alignment(" ".join(one), " ".join(other))
         assert found == exact if exact >= near_duplicates.SIMILARITY else found < near_duplicates.SIMILARITY
         alike += exact >= near_duplicates.SIMILARITY
     assert 100 < alike < 450
 
 
+def test_copies_with_changed_words_share_a_class(spark):
+    rng = random.Random(2)
+    rows, expected = [], {}
+    for group in range(60):  # from 1 to 10 percent of the words changed, dropped or added
+        words = prose(200 + 5 * group, 1000 + group).split()
+        rows.append((100 * group, " ".join(words)))
+        for copy, share in enumerate((0.01, 0.03, 0.05, 0.1), 1):
+            changed = [w if rng.random() >= share else rng.choice(["", f"other{copy}", f"{w} more"]) for w in words]
+            rows.append((100 * group + copy, " ".join(filter(None, changed))))
+            expected[100 * group + copy] = 100 * group
+    classes = {r.doc_id: r.class_id for r in near_duplicates.classified(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(classes[i] // 100 == i // 100 for i in classes)
+    assert sum(classes[i] == first for i, first in expected.items()) >= 0.97 * len(expected)
+
+
 def test_large_buckets_link_all_similar_texts(spark, monkeypatch):
     # Form letters: one long common part, and parts of their own that only pairs share.
     common = prose(300, 10)
