@@ -13,8 +13,9 @@ cases; nearer the limit, with every fifth word changed, in 6 of 10.
 
 Equal texts are one text for all of this, however many copies there are.  The
 texts that agree in a sketch form a bucket.  In a small bucket all pairs are
-aligned.  In a larger one each text is first aligned with the most central one:
-that in most company over all sketches, from which the others usually stem.
+aligned.  In larger ones each text is first aligned with the most central one of
+all its buckets: that in most company over all sketches, from which the others
+usually stem.
 Then all pairs that are not in one class yet are compared, in blocks of texts
 of similar length: the number of words in common, in any order, rules most out,
 and the others are aligned.  Blocks within one class are left out, so a large
@@ -259,11 +260,11 @@ def _pairs_of_small(members: DataFrame) -> DataFrame:
 
 
 def _pairs_with_central(members: DataFrame) -> DataFrame:
-    """Each text of a large bucket with the most central one."""
+    """Each text of large buckets with one other: of the most central texts of its buckets, that in most company."""
     large = members.filter(F.col("size") > SMALL)
-    central = large.groupBy("bucket").agg(F.max_by("node", F.struct("company", -F.col("node"))).alias("other"))
-    pairs = large.join(central, "bucket").filter("node != other")
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    central = large.groupBy("bucket").agg(F.max(F.struct("company", (-F.col("node")).alias("other"))).alias("central"))
+    met = large.join(central, "bucket").filter("node != -central.other").groupBy("node").agg((-F.max("central").other).alias("other"))
+    return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -296,6 +297,9 @@ def _links_between_classes(members: DataFrame, labels: DataFrame, texts: DataFra
     meetings = meetings.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
     rows = meetings.join(placed, ["bucket", "block"]).join(texts.select("node", "text"), "node")
     rows = rows.select("bucket", "one", "other", "node", "class", "text", F.expr("block = one").alias("in_one"), F.expr("block = other").alias("in_other"))
+    # Comparing takes far longer than its few bytes suggest, so tasks are not merged by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "bucket", "one", "other")
     return rows.groupBy("bucket", "one", "other").applyInArrow(_links_of_blocks, "a long, b long").distinct()
 
 
