@@ -4,7 +4,8 @@ Jobs:
   csv-to-parquet SRC DST            convert a CSV folder to typed Parquet
   body-csv-to-parquet SRC DST       the same for unquoted files, stored in file order
   clean-to-parquet SRC DST          convert with every missing cell zero-filled
-  clean-csv PATH                    zero-fill a CSV folder in place
+  merge-by-header SRC DST           convert files with different headers, matching columns by name
+  clean-csv PATH                    zero-fill a CSV folder or file in place
   filter-csv SRC DST [--column C] [--value V]
                                     export the rows whose column equals the value
   clean-and-filter SRC DST [--column C] [--value V]
@@ -29,7 +30,7 @@ from tableprep.plans import jobs
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableprep", description="Ingest, clean and convert tables with Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("csv-to-parquet", "body-csv-to-parquet", "clean-to-parquet"):
+    for name in ("csv-to-parquet", "body-csv-to-parquet", "clean-to-parquet", "merge-by-header"):
         p = sub.add_parser(name)
         p.add_argument("src")
         p.add_argument("dst")
@@ -61,6 +62,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         jobs.body_csv_to_parquet(spark, args.src, args.dst)
     elif args.job == "clean-to-parquet":
         jobs.clean_to_parquet(spark, args.src, args.dst)
+    elif args.job == "merge-by-header":
+        jobs.merge_by_header(spark, args.src, args.dst)
     elif args.job == "clean-csv":
         jobs.clean_csv(spark, args.path)
     elif args.job == "filter-csv":

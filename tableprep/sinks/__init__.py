@@ -1,6 +1,6 @@
 """Writers: Parquet and CSV folders, and CSV rewritten in place."""
 
-from tableprep.sinks.files import refuse_overlap, write_csv, write_parquet
-from tableprep.sinks.rewrite import rewrite_csv_in_place
+from tableprep.sinks.files import refuse_overlap, write_csv, write_csv_file, write_parquet
+from tableprep.sinks.rewrite import rewrite_csv_files, rewrite_csv_in_place
 
-__all__ = ["refuse_overlap", "rewrite_csv_in_place", "write_csv", "write_parquet"]
+__all__ = ["refuse_overlap", "rewrite_csv_files", "rewrite_csv_in_place", "write_csv", "write_csv_file", "write_parquet"]
