@@ -1,6 +1,17 @@
-"""Structured Streaming ingestion of CSV landing folders."""
+"""Structured Streaming ingestion of landing folders."""
 
 from tableprep.streaming.current import current_table, merge_landing
+from tableprep.streaming.history import history_table, merge_history
 from tableprep.streaming.landing import ingest_landing, landed_table
+from tableprep.streaming.profile import landing_profile, profile_landing
 
-__all__ = ["current_table", "ingest_landing", "landed_table", "merge_landing"]
+__all__ = [
+    "current_table",
+    "history_table",
+    "ingest_landing",
+    "landed_table",
+    "landing_profile",
+    "merge_history",
+    "merge_landing",
+    "profile_landing",
+]

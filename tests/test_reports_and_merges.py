@@ -43,7 +43,8 @@ def test_an_unfinished_version_is_not_read(spark, workdir):
     with pytest.raises(FileNotFoundError):
         current_table(spark, f"{workdir}/table")
     merge_landing(spark, f"{workdir}/in", f"{workdir}/table", f"{workdir}/checkpoint", STAFF_SCHEMA, "EmployeeID").awaitTermination()
-    os.makedirs(f"{workdir}/table/version=1")
+    write_files(f"{workdir}/table/versions", {"staged-1": "{"})
+    os.makedirs(f"{workdir}/table/rows/bucket_no=0/bucket_side=1", exist_ok=True)
     assert current_table(spark, f"{workdir}/table").count() == 1
 
 
