@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm import byte_bpe, mixing, near_duplicates, personal_data, quality_classifier
-from tableprep.llm.expressions import words
 from tableprep.llm.storage import stored, table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -41,9 +40,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take documents, some twice, so that sources reach their target weights."""
-    sized = docs.withColumn("size", F.size(words(F.col("text"))).cast("bigint"))
-    mix = mixing.mixed(sized, mixing.source_targets(mixing.source_sizes(sized)), F.col("doc_id"))
+    """Take documents, some twice, so that sources reach their target weights; varied texts are preferred."""
+    sized = docs.select(*COLUMNS, mixing.measured(F.col("text")).alias("measured")).select(*COLUMNS, "measured.*")
+    mix = mixing.mixed(sized, mixing.source_targets(mixing.source_sizes(sized)), F.col("doc_id"), F.col("variety"))
     taken = mix.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return taken.select(*COLUMNS)
 

@@ -4,7 +4,9 @@ Each source has a target in words.  Its documents are taken whole: first the
 copies that are certain (the whole part of target over size), then a sample
 for the rest.  The sample ranks documents by random odds divided by inclusion
 odds and takes them in that order until the words are reached, so the words
-taken miss the target by half a document at most.
+taken miss the target by half a document at most.  Within a source the odds
+follow a preference; by default texts that repeat their words less go first
+more often.
 
 The random numbers are hashes of the document's key, so reruns agree.  The
 ranks of a source are cut into ``RANKS`` equal ranges whose totals are summed
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from tableprep.llm.expressions import unit_hash, words
+from tableprep.llm.expressions import hashed, let, unit_hash, words
 from tableprep.llm.storage import stored, table
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -29,6 +31,17 @@ MOST_COPIES = 2
 RANKS = 4096
 
 
+def measured(text: Column) -> Column:
+    """``size``, the number of words, and ``variety``, the share of different ones (1 for a text without words)."""
+    return let(
+        hashed(words(text)),
+        lambda found: F.struct(
+            F.size(found).cast("bigint").alias("size"),
+            F.when(F.size(found) > 0, F.size(F.array_distinct(found)) / F.size(found)).otherwise(1.0).alias("variety"),
+        ),
+    )
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
     """Add ``target`` to a table of ``source`` and ``source_size``, one row a source.
 
@@ -53,8 +66,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 def mixed(documents: DataFrame, targets: DataFrame, key: Column, preference: Column | None = None) -> DataFrame:
     """Set ``source_size``, ``target`` and ``copies`` of documents with ``source`` and ``size``; other columns stay.
 
-    key: what tells documents apart.  preference: multiplies the odds of a
-    document to be among those sampled; 1 for all if not given.
+    key: what tells documents apart.  preference: a number above 0 that
+    multiplies the odds of a document to be among those sampled, such as its
+    ``variety``; 1 for all if not given.
     """
     added = ("source_size", "target", "copies")
     rows = documents.select(
@@ -91,7 +105,7 @@ def source_sizes(documents: DataFrame) -> DataFrame:
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that the mix takes from each document, and its source's size and target."""
-    documents = table(spark, tables, "documents").select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"))
-    documents = stored(documents, "document-sizes")  # the texts are read once
-    mix = mixed(documents, source_targets(source_sizes(documents)), F.col("doc_id"))
+    documents = table(spark, tables, "documents").select("doc_id", "source", measured(F.col("text")).alias("measured"))
+    documents = stored(documents.select("doc_id", "source", "measured.*"), "document-sizes")  # the texts are read once
+    mix = mixed(documents, source_targets(source_sizes(documents)), F.col("doc_id"), F.col("variety"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("bigint").alias("taken"), "copies")

@@ -25,6 +25,8 @@ from tableprep.llm.storage import stored, table, work_folder
 
 SLOTS = 4096
 HOT_SHARE = 0.5
+#: Parts in which the rows of a slot are numbered.
+PARTS = 16
 
 MAP_SCHEMA = T.StructType([T.StructField("slot", T.IntegerType()), T.StructField("shard", T.IntegerType())])
 
@@ -106,18 +108,20 @@ def read_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
 def positions(placed: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add ``shard`` and ``position``, gapless from 0 in each shard.
 
-    Rows are numbered in their virtual slot, and the slots of a shard follow
-    each other, so that no task sorts a whole shard.
+    Rows are numbered in ``PARTS`` parts of their virtual slot, by key, and the
+    parts of a shard follow each other.  So no task sorts a whole shard, nor a
+    slot that holds a large share of all rows, such as that of the empty texts.
     """
-    counts = placed.groupBy("virtual_slot").agg(F.count("*").alias("rows"))
-    earlier = W.Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(W.Window.unboundedPreceding, -1)
+    part = F.pmod(F.xxhash64("key"), F.lit(PARTS)).alias("part")
+    counts = placed.groupBy("virtual_slot", part).agg(F.count("*").alias("rows"))
+    earlier = W.Window.partitionBy("shard").orderBy("virtual_slot", "part").rowsBetween(W.Window.unboundedPreceding, -1)
     starts = counts.join(slot_map.withColumnRenamed("slot", "virtual_slot"), "virtual_slot").select(
-        "virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")
+        "virtual_slot", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")
     )
-    within = W.Window.partitionBy("virtual_slot").orderBy("key", "content")
-    rows = placed.drop("shard", "position").select(F.struct("*").alias("record"), "virtual_slot", "key", "content")
+    within = W.Window.partitionBy("virtual_slot", "part").orderBy("key", "content")
+    rows = placed.drop("shard", "position").select(F.struct("*").alias("record"), "virtual_slot", part, "key", "content")
     numbered = rows.withColumn("number", F.row_number().over(within))
-    numbered = numbered.join(F.broadcast(starts), "virtual_slot")  # one row for each slot
+    numbered = numbered.join(F.broadcast(starts), ["virtual_slot", "part"])  # PARTS rows for each slot at most
     return numbered.select("record.*", "shard", (F.col("start") + F.col("number") - 1).alias("position"))
 
 

@@ -66,10 +66,22 @@ def test_slots_balance_bytes_and_few_move_when_a_shard_is_added(spark):
     grown = sharding.assign_slots(sizes, 5, first)
     before, after = ({r.slot: r.shard for r in m.collect()} for m in (first, grown))
     assert before.keys() == after.keys()
-    assert all(after[s] == 4 or after[s] == before[s] for s in before if after[s] != before[s]) or sum(after[s] != before[s] for s in before) < 0.3 * len(before)
+    held = {r.slot: r["size"] for r in sizes.collect()}
+    moved = [s for s in before if after[s] != before[s]]
+    assert {after[s] for s in moved} == {4} and sum(held[s] for s in moved) < 0.22 * sum(held.values())
     assert sharding.assign_slots(sizes.limit(0), 4).count() == 0
 
 
+def test_positions_are_gapless_where_half_of_all_rows_share_a_slot(spark):
+    records = spark.range(8000).selectExpr("id key", "if(id % 2 = 0, 1L, 900L) size", "if(id % 2 = 0, null, id) content")
+    placed = sharding.slotted(records, 4)
+    rows = sharding.positions(placed, sharding.assign_slots(sharding.slot_sizes(placed), 4)).collect()
+    assert len({r.virtual_slot for r in rows if r.content is None}) == 1
+    for shard in range(4):
+        own = [r for r in rows if r.shard == shard]
+        assert sorted(r.position for r in own) == list(range(len(own)))
+
+
 def test_longest_url_rule_wins(spark):
     urls = {
         "http://A.com/x": "com/", "https://example.com/en/1": "example.com/en/", "http://www.example.com/en/": "www.example.com/en/",
@@ -95,7 +107,25 @@ def test_targets_share_out_what_is_over(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 990)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
     assert targets["a"] == 20 and sum(targets.values()) == pytest.approx(4500)
-    assert targets["b"] == pytest.approx(4480 / 6) and targets["c"] == pytest.approx(2 * 4480 / 6) or targets[None] == 1980
+    assert targets[None] == 1980 and targets["b"] == pytest.approx(2500 / 3) and targets["c"] == pytest.approx(5000 / 3)
+
+
+def test_inclusion_odds_follow_the_preference(spark):
+    documents = spark.range(12000).selectExpr("id doc_id", "'a' source", "10L size", "element_at(array(1.0D, 2.0D, 6.0D), cast(id % 3 + 1 as int)) liking")
+    targets = mixing.source_targets(mixing.source_sizes(documents))
+    rows = mixing.mixed(documents, targets, F.col("doc_id"), F.col("liking")).collect()
+    assert sum(r.copies for r in rows) == pytest.approx(18000, abs=1)
+    odds = {}
+    for liking in (1, 2, 6):
+        own = [r.copies - 1 for r in rows if r.liking == liking]
+        odds[liking] = sum(own) / (len(own) - sum(own))
+    assert odds[2] / odds[1] == pytest.approx(2, rel=0.15) and odds[6] / odds[1] == pytest.approx(6, rel=0.15)
+
+
+def test_size_and_variety_of_texts(documents):
+    for row in documents.select("text", mixing.measured(F.col("text")).alias("m")).collect():
+        found = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
+        assert tuple(row.m) == (len(found), len(set(found)) / len(found) if found else 1.0)
 
 
 def test_mix_comes_near_its_targets(spark):
