@@ -12,6 +12,8 @@ Jobs:
                                     clean in place, then export the matching rows
   export-by-value SRC DST [--column C]
                                     one CSV folder per value of the column
+  erase-records COLUMN NUMBERS FILE...
+                                    remove the records with these numbers (comma-separated) in place
   count-csv-rows PATH               count the records of unquoted CSV files
   convert-and-skip SRC DST [--rows N]
                                     convert unquoted files, read back without the first N rows
@@ -25,6 +27,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tableprep.plans import jobs
+from tableprep.sinks import erase_records
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,6 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("src")
     p.add_argument("dst")
     p.add_argument("--column", default="Department")
+    p = sub.add_parser("erase-records")
+    p.add_argument("column")
+    p.add_argument("numbers", type=lambda text: [int(number) for number in text.split(",")])
+    p.add_argument("files", nargs="+")
     sub.add_parser("count-csv-rows").add_argument("path")
     p = sub.add_parser("convert-and-skip")
     p.add_argument("src")
@@ -72,6 +79,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         jobs.clean_and_filter(spark, args.src, args.dst, args.column, args.value)
     elif args.job == "export-by-value":
         jobs.export_by_value(spark, args.src, args.dst, args.column).show(truncate=False)
+    elif args.job == "erase-records":
+        erase_records(spark, args.files, args.column, lambda number: number.isin(args.numbers)).show(len(args.files), truncate=False)
     elif args.job == "count-csv-rows":
         jobs.count_csv_rows(spark, args.path)
     elif args.job == "convert-and-skip":

@@ -1,6 +1,7 @@
 """Writers: Parquet and CSV folders, and CSV rewritten in place."""
 
+from tableprep.sinks.erase import erase_records
 from tableprep.sinks.files import refuse_overlap, write_csv, write_csv_file, write_parquet
 from tableprep.sinks.rewrite import rewrite_csv_files, rewrite_csv_in_place
 
-__all__ = ["refuse_overlap", "rewrite_csv_files", "rewrite_csv_in_place", "write_csv", "write_csv_file", "write_parquet"]
+__all__ = ["erase_records", "refuse_overlap", "rewrite_csv_files", "rewrite_csv_in_place", "write_csv", "write_csv_file", "write_parquet"]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tableprep import storage
 
 
-def read_lines(spark: SparkSession, path: str | Sequence[str], glob: str = "*.csv") -> DataFrame:
+def read_lines(spark: SparkSession, path: str | Sequence[str], glob: str = "*.csv", line_feeds_only: bool = False) -> DataFrame:
     """Read every file below ``path`` (recursively) as numbered lines.
 
     Returns ``file_name`` (path relative to ``path``), ``line_no`` (from 1) and
@@ -36,7 +36,8 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], glob: str = "*.cs
     a byte-order mark opening a file is dropped).  Files whose names do not match
     ``glob`` are ignored, as are Spark's own ``_SUCCESS`` and hidden files.
     If ``path`` is a file itself, or a list of files, these are read whatever
-    their names; for a list, ``file_name`` is the full path.
+    their names; for a list, ``file_name`` is the full path.  With
+    ``line_feeds_only`` carriage returns are text, so that lines can be written back unchanged.
     """
     if not isinstance(path, str):
         path, root, glob = list(path), None, "*"
@@ -47,7 +48,7 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], glob: str = "*.cs
     scan = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .text(path)
+        .text(path, lineSep="\n" if line_feeds_only else None)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -84,5 +85,6 @@ def number_lines(scan: DataFrame, root: str | None = None) -> DataFrame:
     name = file_name(F.col("file_path"), root)
     line_no = F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1
     # A byte-order mark opening a file is an encoding marker, not text.
-    line = F.when(line_no == 1, F.regexp_replace("line", "^\uFEFF", "")).otherwise(F.col("line"))
+    marked = (line_no == 1) & F.startswith("line", F.lit("\uFEFF"))
+    line = F.when(marked, F.substring("line", 2, 1 << 30)).otherwise(F.col("line"))
     return numbered.select(name.alias("file_name"), line_no.alias("line_no"), line.alias("line"))

@@ -67,6 +67,18 @@ def replace(spark: SparkSession, new: str, path: str, run: str | None = None) ->
     delete_own(spark, backup)
 
 
+def rename_over(spark: SparkSession, new: str, path: str) -> None:
+    """Move the file ``new`` to ``path`` in one step, taking the place of the file there."""
+    jvm = spark.sparkContext._jvm
+    _, source = _path(spark, new)
+    fs, target = _path(spark, path)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename_type = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename_type, 1)
+    options[0] = rename_type.OVERWRITE
+    context.rename(fs.makeQualified(source), fs.makeQualified(target), options)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging copies, backups)."""
     fs, hpath = _path(spark, path)
@@ -91,6 +103,27 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+def leftovers(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """Staged copies and backups that stopped runs left beside ``files``."""
+    names = {qualify(spark, path) for path in files}
+    folders = {name.rpartition("/")[0] for name in names}
+    beside = [child for folder in sorted(folders) for child in list_children(spark, folder)]
+    original = lambda child: qualify(spark, child).partition(".staging-")[0].partition(".backup-")[0]
+    return [child for child in beside if (".staging-" in child or ".backup-" in child) and original(child) in names]
+
+
+def byte_order_marks(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """Those of ``files``, as a scan names them, that open with a UTF-8 byte-order mark."""
+    found = []
+    for path in files:
+        fs, hpath = _path(spark, path)
+        stream = fs.open(hpath)
+        if [stream.read() for _ in range(3)] == [0xEF, 0xBB, 0xBF]:
+            found.append(qualify(spark, path))
+        stream.close()
+    return found
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _path(spark, path)
     out = fs.create(hpath, True)
