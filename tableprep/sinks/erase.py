@@ -96,6 +96,5 @@ def _replace(spark: SparkSession, files: Sequence[str], lines: DataFrame, stagin
     names = storage.file_numbers(spark, files).select(F.col("source_file").alias("file_name"), "file")
     placed = lines.withColumn("line", line).join(names, "file_name").repartition("file").sortWithinPartitions("file", "line_no")
     placed.select("file", "line").write.partitionBy("file").text(staging, compression="none", lineSep="\n")
-    for number, path in enumerate(files):
-        written = next(f for f in storage.list_children(spark, f"{staging}/file={number}") if "/part-" in f)
-        storage.rename_over(spark, written, path)
+    parts = storage.part_files(spark, staging, "file")
+    storage.rename_all_over(spark, [(parts[str(number)], path) for number, path in enumerate(files)])
