@@ -16,6 +16,18 @@ def test_rare_kinds_are_in_the_sample(spark):
     assert {r["held"] for r in found} == {True, False}
 
 
+def test_cuts_rest_on_all_texts(spark, monkeypatch):
+    # Invented addresses and numbers; a plain find in a new form is one example of a text.
+    texts = [f"write to x{i}@example.com or call 555 010 {i:04}" for i in range(400)]
+    rows, seen = spark.createDataFrame([(t,) for t in texts], "text string"), {}
+    monkeypatch.setattr(personal_data, "lowest_cut", lambda kind, steps: seen.update({kind: sum(x[2] for x in steps.values())}) or 0.5)
+    judge = personal_data.train(rows)
+    new = [r for r in personal_data.training_examples(rows).collect() if r["new"]]
+    for i, kind in enumerate(personal_data.KINDS):
+        assert seen[kind] == sum(r["n"] for r in new if r["features"][0] == i)
+    assert seen["email"] >= 400 and judge.trees
+
+
 def test_a_cut_needs_examples_and_precision():
     few, many = personal_data.LEAST_EXAMPLES - 1, personal_data.LEAST_EXAMPLES
     assert personal_data.lowest_cut("ip", {99: (few, few, few)}) == math.inf
