@@ -227,3 +227,12 @@ def test_named_files_are_read_whatever_their_names(spark, workdir):
         out.write("a,b\n4,gz\n")
     rows = read_csv(spark, [f"{workdir}/{name}" for name in ("one.txt", "two.CSV", "three.csv.gz")]).rows()
     assert sorted(map(tuple, rows.collect())) == [(1, '6" pipe'), (2, '7", long'), (4, "gz")]
+
+
+def test_text_is_shuffled_once(spark):
+    lines = spark.range(3000).select(F.concat(F.lit("a"), F.col("id") % 2).alias("file_name"), (F.col("id") + 1).alias("line_no"), F.lit('x,"y",z').alias("line"))
+    records = records_from_lines(lines.repartition(3))
+    assert len(records.collect()) == 3000
+    plan = records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    text = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in text if "ReusedExchange" not in line]) == 1 < len(text)
