@@ -56,7 +56,7 @@ def erase_records(spark: SparkSession, files: Sequence[str], column: str, chosen
         headers = header_names(records).select("file_name", F.array_position("names", column).cast("int").alias("place"), "names")
         _check(headers, column)
         number = convert_cell(F.try_element_at("cells", F.col("place")), T.LongType())
-        data = records.filter("not is_header").join(headers.drop("names"), "file_name")
+        data = records.filter("not is_header").join(F.broadcast(headers.drop("names")), "file_name")
         data = data.withColumn("hit", F.coalesce(chosen(number), F.lit(False)))
         counts = data.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if("hit").alias("erased"))
         found = {r.file_name: (r.records, r.erased) for r in counts.collect()}

@@ -5,10 +5,11 @@ import os
 
 import pytest
 from conftest import lines_frame, write_files
+from pyspark.sql import functions as F
 
 from tableprep.plans import jobs, quality, tables
 from tableprep.plans.tables import STAFF_SCHEMA
-from tableprep.sources.csv import parse_csv_lines
+from tableprep.sources.csv import parse_csv_lines, read_by_header
 from tableprep.streaming import current_table, merge_landing
 
 HEADER = "EmployeeID,FirstName,LastName,Department,Salary\n"
@@ -77,3 +78,16 @@ def test_numbers_with_several_pay_or_department_values(spark, workdir):
     spark.createDataFrame(rows, STAFF_SCHEMA).write.parquet(f"{workdir}/staff.parquet")
     found = sorted(tuple(r)[:4] for r in quality.staff_id_conflicts(spark, workdir).collect())
     assert [(r[0], r[1]) for r in found] == [(1, "Legal"), (1, "Sales")]
+
+
+def test_records_of_a_file_need_not_meet_in_one_task(spark):
+    cells = F.when(F.col("id") == 0, F.array(F.lit("a"), F.lit("b"))).otherwise(F.array(F.col("id").cast("string"), F.lit("x")))
+    records = spark.range(500).select(F.concat(F.lit("a"), F.col("id") * 0).alias("file_name"), F.col("id").alias("line_no"), (F.col("id") == 0).alias("is_header"), cells.alias("cells"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too large for it
+    try:
+        rows = read_by_header(records).rows()
+        assert rows.count() == 499
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
